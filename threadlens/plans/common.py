@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import hour_start, utc_day
@@ -17,14 +17,22 @@ STOP_LIST = "extended"
 
 
 def current_comments(spark: SparkSession, tables_dir: str, columns: Sequence[str],
-                     drop_dead: bool = True) -> DataFrame:
+                     drop_dead: bool = True, where: Column | None = None) -> DataFrame:
     """The current version of each comment, with only ``columns`` read from the feed.
 
     Tombstones and NULL bodies are dropped unless ``drop_dead`` is False, and
     community names are lower-cased.
+
+    ``where`` filters raw deliveries before the versions are reduced, so that
+    it reaches the Parquet scan and the shuffle only carries what a run
+    needs. It may only test fields every version of a comment shares: its
+    creation time, community and thread (edits change body and score).
     """
     cols = list(dict.fromkeys(["id", "received_at", *columns, *(["body"] if drop_dead else [])]))
-    df = latest_versions(read_feed(spark, tables_dir).select(*cols))
+    feed = read_feed(spark, tables_dir)
+    if where is not None:
+        feed = feed.where(where)
+    df = latest_versions(feed.select(*cols))
     if drop_dead:
         df = drop_tombstones(df)
     if "community" in cols:
