@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import TOMBSTONES, text_length
 from threadlens.operators.feed import in_community
 from threadlens.operators.ranking import global_rank, top_k
-from threadlens.operators.words import count_words
-from threadlens.plans.common import (HOT_COMMUNITY, comment_nouns, comment_words,
+from threadlens.operators.words import count_words, positioned_words
+from threadlens.plans.common import (HOT_COMMUNITY, STOP_LIST, comment_nouns, comment_words,
                                      current_comments, score_band, with_day, with_hour)
+from threadlens.session import work_dir
+from threadlens.sources.tables import stop_word_list
 
 
 # ---------------------------------------------------------------- word counts
@@ -166,3 +168,20 @@ def community_activity_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count_distinct("link_id").alias("threads"),
         F.sum("score").alias("total_score"),
         F.count(F.when(F.col("body").isin(list(TOMBSTONES)), 1)).alias("deleted"))
+
+
+def token_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every kept word occurrence with its comment, community, hour and position.
+
+    Written as Parquet partitioned by the UTC day of its hour, so later jobs
+    over a few days read only those folders.
+    """
+    output_path = output_path or work_dir(spark, "token_table")
+    stops = stop_word_list(spark, tables_dir, STOP_LIST)
+    comments = with_day(with_hour(current_comments(spark, tables_dir,
+                                                   ["community", "created_utc", "body"])))
+    tokens = positioned_words(comments, stops, "body", ["id", "community", "hour_start", "day"])
+    (tokens.select("id", "community", "hour_start", F.col("pos").cast("int").alias("pos"),
+                   "word", "day")
+     .write.mode("overwrite").partitionBy("day").parquet(output_path))
+    return spark.read.parquet(output_path).select("id", "community", "hour_start", "pos", "word")
