@@ -18,6 +18,7 @@ from threadlens.operators.feed import (in_community, in_window, latest_versions,
 from threadlens.plans.common import HOT_COMMUNITY
 from threadlens.session import work_dir
 from threadlens.sources import landing
+from threadlens.sources.publish import read_back
 from threadlens.sources.tables import bounded_broadcast, read_feed, read_table
 
 
@@ -110,7 +111,9 @@ def feed_validation_quarantine(spark: SparkSession, tables_dir: str,
     """The feed records a job cannot use, with the first failing check, read from quarantine."""
     quarantine_path = quarantine_path or work_dir(spark, "feed_quarantine")
     validate_feed(read_feed(spark, tables_dir), quarantine_path)
-    return spark.read.parquet(quarantine_path).select("id", "received_at", "reason")
+    ddl = ("community string, created_utc double, id string, link_id string, body string, "
+           "score bigint, received_at timestamp, reason string")
+    return read_back(spark, quarantine_path, ddl).select("id", "received_at", "reason")
 
 
 def landing_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +132,8 @@ def landing_quality_report(spark: SparkSession, tables_dir: str,
     report_path = report_path or work_dir(spark, "landing_quality")
     report = landing.quality_report(read_table(spark, tables_dir, "landing_comments"))
     report.write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(report_path)
+    return read_back(spark, report_path, "source_file string, rows bigint, bad_time bigint, "
+                     "bad_score bigint, tombstones bigint, empty bigint, over_cap boolean")
 
 
 def stage_landing_to_parquet(spark: SparkSession, tables_dir: str,

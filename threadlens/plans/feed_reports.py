@@ -18,6 +18,7 @@ from threadlens.operators.words import count_words, positioned_words
 from threadlens.plans.common import (HOT_COMMUNITY, STOP_LIST, comment_nouns, comment_words,
                                      current_comments, score_band, with_day, with_hour)
 from threadlens.session import work_dir
+from threadlens.sources.publish import read_back
 from threadlens.sources.tables import stop_word_list
 
 
@@ -184,4 +185,5 @@ def token_table(spark: SparkSession, tables_dir: str, output_path: str | None =
     (tokens.select("id", "community", "hour_start", F.col("pos").cast("int").alias("pos"),
                    "word", "day")
      .write.mode("overwrite").partitionBy("day").parquet(output_path))
-    return spark.read.parquet(output_path).select("id", "community", "hour_start", "pos", "word")
+    ddl = "id string, community string, hour_start timestamp, pos int, word string, day date"
+    return read_back(spark, output_path, ddl).drop("day")

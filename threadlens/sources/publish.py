@@ -7,6 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_back(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Read a folder a job wrote, with its declared schema.
+
+    With the schema given, a folder whose write produced no rows reads as an
+    empty table instead of failing schema inference, and partition values
+    keep their declared types.
+    """
+    return spark.read.schema(ddl).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the folder with the rows as Parquet."""
     df.write.mode("overwrite").parquet(path)

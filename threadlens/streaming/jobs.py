@@ -22,13 +22,18 @@ from threadlens.streaming.feed import (EVENT_TIME, append_to_parquet, hourly_cou
                                        read_feed_stream, run_available)
 
 
+HOURLY_COUNTS_DDL = "community string, hour_start timestamp, word string, count bigint"
+LATEST_DDL = ("community string, created_utc double, id string, link_id string, body string, "
+              "score bigint, received_at timestamp, day date")
+
+
 def hourly_word_counts(spark: SparkSession, source_path: str, stop_words: Sequence[str],
                        sink_path: str, checkpoint_path: str, delay: str = "7 days",
                        files_per_trigger: int = 1) -> DataFrame:
     """Words per community and event-time hour; each row final when emitted."""
     stream = read_feed_stream(spark, source_path, files_per_trigger)
     append_to_parquet(hourly_counts(stream, stop_words, delay), sink_path, checkpoint_path)
-    return spark.read.parquet(sink_path)
+    return publish.read_back(spark, sink_path, HOURLY_COUNTS_DDL)
 
 
 def hourly_top_nouns(spark: SparkSession, source_path: str, stop_words: Sequence[str],
@@ -52,7 +57,8 @@ def hourly_top_nouns(spark: SparkSession, source_path: str, stop_words: Sequence
 
     run_available(counts.writeStream.outputMode("append").foreachBatch(publish_closed_hours),
                   checkpoint_path)
-    return spark.read.parquet(table_path).select("hour_start", "word", "count", "rank")
+    return publish.read_back(spark, table_path, "hour_start timestamp, word string, count bigint, "
+                             "rank int, hour string").drop("hour")
 
 
 def feed_to_landing(spark: SparkSession, source_path: str, tracked: DataFrame,
@@ -126,7 +132,7 @@ def latest_comment_upsert(spark: SparkSession, source_path: str, table_path: str
     stream = read_feed_stream(spark, source_path, files_per_trigger)
     run_available(stream.writeStream.foreachBatch(lambda b, _: merge_latest(b, table_path)),
                   checkpoint_path)
-    return spark.read.parquet(table_path).drop("day")
+    return publish.read_back(spark, table_path, LATEST_DDL).drop("day")
 
 
 def tombstone_rate(spark: SparkSession, source_path: str, table_path: str, stats_path: str,
@@ -154,7 +160,9 @@ def tombstone_rate(spark: SparkSession, source_path: str, table_path: str, stats
 
     run_available(stream_writer(read_feed_stream(spark, source_path, files_per_trigger), update),
                   checkpoint_path)
-    return spark.read.parquet(stats_path).select(
+    stats_ddl = ("community string, hour_start timestamp, total bigint, deleted bigint, "
+                 "removed bigint, empty bigint, day date")
+    return publish.read_back(spark, stats_path, stats_ddl).select(
         "community", "hour_start", "total", "deleted", "removed", "empty")
 
 
@@ -182,7 +190,8 @@ def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoin
                          utc_day(epoch_seconds("window.start")).alias("day"),
                          "rows", "late_rows", "max_lag_seconds")
     append_to_parquet(out, sink_path, checkpoint_path)
-    return spark.read.parquet(sink_path)
+    return publish.read_back(spark, sink_path, "community string, day date, rows bigint, "
+                                               "late_rows bigint, max_lag_seconds double")
 
 
 def incremental_landing_counts(spark: SparkSession, landing_path: str,
@@ -217,7 +226,9 @@ def incremental_landing_counts(spark: SparkSession, landing_path: str,
         totals.write.mode("overwrite").parquet(f"{totals_path}/v={batch_id}")
 
     run_available(files.writeStream.foreachBatch(merge), checkpoint_path)
-    stored = spark.read.parquet(totals_path)
+    stored = _read_if_exists(spark, totals_path)
+    if stored is None:
+        return spark.createDataFrame([], "community string, word string, count bigint")
     last = stored.agg(F.max("v")).first()[0]
     return stored.where(F.col("v") == last).select("community", "word",
                                                    F.col("count").cast("long"))
