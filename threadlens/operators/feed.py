@@ -62,17 +62,21 @@ def in_window(df: DataFrame, as_of: str | dt.datetime, lookback_seconds: float,
 
 def newest_per_group(df: DataFrame, n: int | str, by: Sequence[str] = ("community",),
                      time_col: str = "created_utc", tie_col: str = "id",
-                     rank_col: str | None = None) -> DataFrame:
+                     rank_col: str | None = None, bound: int | None = None) -> DataFrame:
     """Keep the ``n`` newest rows of each group (ties: larger ``tie_col`` first).
 
     ``n`` may be a number or the name of a per-row column holding the cap.
-    With a literal cap Spark adds a partial per-group limit before the
-    shuffle, so a hot group sends at most ``n`` rows per task.
+    With a literal cap (or a literal ``bound`` on a column cap) Spark adds a
+    partial per-group limit before the shuffle, so a hot group sends at most
+    that many rows per task.
     """
     order = Window.partitionBy(*by).orderBy(F.col(time_col).desc(), F.col(tie_col).desc())
     rn = F.row_number().over(order)
     cap = F.col(n) if isinstance(n, str) else F.lit(n)
-    out = df.withColumn("_rn", rn).where(F.col("_rn") <= cap)
+    keep = F.col("_rn") <= cap
+    if bound is not None:
+        keep = (F.col("_rn") <= F.lit(bound)) & keep
+    out = df.withColumn("_rn", rn).where(keep)
     if rank_col:
         return out.withColumnRenamed("_rn", rank_col)
     return out.drop("_rn")

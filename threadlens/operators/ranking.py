@@ -16,18 +16,22 @@ def by_count_then_word(count: str = "count", word: str = "word") -> list[Column]
 
 
 def top_k(df: DataFrame, k: int | str, by: Sequence[str] = (),
-          order: Sequence[Column] | None = None, rank_col: str | None = "rank") -> DataFrame:
+          order: Sequence[Column] | None = None, rank_col: str | None = "rank",
+          bound: int | None = None) -> DataFrame:
     """Keep the first ``k`` rows of each group in ``order``, with a 1-based rank.
 
     For a literal ``k`` Spark plans a partial per-group limit before the
     shuffle, so each task forwards at most ``k`` rows per group and a hot
     group costs no more than a small one. ``k`` may also name a column that
-    holds a per-group limit.
+    holds a per-group limit; a literal ``bound`` on it keeps the partial limit.
     """
     order = list(order) if order is not None else by_count_then_word()
     rn = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     cap = F.col(k) if isinstance(k, str) else F.lit(k)
-    out = df.withColumn("_rank", rn).where(F.col("_rank") <= cap)
+    keep = F.col("_rank") <= cap
+    if bound is not None:
+        keep = (F.col("_rank") <= F.lit(bound)) & keep
+    out = df.withColumn("_rank", rn).where(keep)
     if rank_col:
         return out.withColumnRenamed("_rank", rank_col)
     return out.drop("_rank")

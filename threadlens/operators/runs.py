@@ -55,9 +55,13 @@ def run_counts(comments: DataFrame, runs: DataFrame, stop_words: Sequence[str],
     ``word``, ``count`` and ``rank``.
     """
     keep = [RUN_KEY, *run_cols, "top_k"]
+    # The largest cap and k over all runs: literal bounds that let Spark limit
+    # each run's rows per task before the shuffle.
+    limits = runs.agg(F.max("top_k").alias("k"),
+                      *([F.max("max_comments").alias("cap")] if cap else [])).first()
     pairs = assign_runs(comments, runs)
     if cap:
-        pairs = newest_per_group(pairs, "max_comments", by=[RUN_KEY])
+        pairs = newest_per_group(pairs, "max_comments", by=[RUN_KEY], bound=limits.cap or 0)
     if clean_text:
         pairs = pairs.withColumn("body", sanitize("body"))
     alive = drop_tombstones(pairs)
@@ -66,4 +70,5 @@ def run_counts(comments: DataFrame, runs: DataFrame, stop_words: Sequence[str],
     else:
         occurrences = noun_occurrences(alive, stop_words, lexicon, "body", keep)
     counts = count_words(occurrences, keep)
-    return top_k(counts, "top_k", [RUN_KEY]).select(*run_cols, "word", "count", "rank")
+    return (top_k(counts, "top_k", [RUN_KEY], bound=limits.k or 0)
+            .select(*run_cols, "word", "count", "rank"))

@@ -48,13 +48,25 @@ def with_day(df: DataFrame, col: str = "created_utc") -> DataFrame:
     return df.withColumn("day", utc_day(col))
 
 
+def _comments_for(spark: SparkSession, tables_dir: str, keep: Sequence[str]) -> DataFrame:
+    """Current comments with only the feed columns that ``keep`` needs."""
+    timed = bool({"hour_start", "day"} & set(keep))
+    columns = [c for c in keep if c not in ("hour_start", "day")]
+    columns += ["created_utc"] if timed else []
+    comments = current_comments(spark, tables_dir, [*columns, "body"])
+    if "hour_start" in keep:
+        comments = with_hour(comments)
+    if "day" in keep:
+        comments = with_day(comments)
+    return comments
+
+
 def comment_words(spark: SparkSession, tables_dir: str, keep: Sequence[str],
                   comments: DataFrame | None = None) -> DataFrame:
     """Word occurrences of current comments, with the ``keep`` columns."""
     stops = stop_word_list(spark, tables_dir, STOP_LIST)
     if comments is None:
-        comments = current_comments(spark, tables_dir, ["community", "created_utc", "body"])
-        comments = with_day(with_hour(comments))
+        comments = _comments_for(spark, tables_dir, keep)
     return word_occurrences(comments, stops, "body", keep)
 
 
@@ -64,8 +76,7 @@ def comment_nouns(spark: SparkSession, tables_dir: str, keep: Sequence[str],
     stops = stop_word_list(spark, tables_dir, STOP_LIST)
     lexicon = read_lexicon(spark, tables_dir)
     if comments is None:
-        comments = current_comments(spark, tables_dir, ["community", "created_utc", "body"])
-        comments = with_day(with_hour(comments))
+        comments = _comments_for(spark, tables_dir, keep)
     return noun_occurrences(comments, stops, lexicon, "body", keep)
 
 
