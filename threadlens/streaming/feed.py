@@ -36,11 +36,14 @@ def hourly_counts(stream: DataFrame, stop_words: Sequence[str], delay: str = "7
                   by_community: bool = True) -> DataFrame:
     """Word (or noun) occurrences per community and event-time hour, as comments arrive.
 
-    The watermark is set on the raw stream, so every arriving record moves
-    event time forward, then tombstones and NULL bodies are dropped. In
-    append mode each (hour, word) row is emitted once, final, when the
+    In append mode each (hour, word) row is emitted once, final, when the
     watermark passes the end of the hour; records later than ``delay`` for
     a closed hour are dropped. Re-deliveries and edits count as delivered.
+
+    Spark applies filters that do not involve event time (tombstones,
+    ``community``) before it tracks the watermark, so event time follows the
+    records that pass them: with ``community`` set, the hours of that
+    community close as its own comments move forward.
     """
     df = stream.withWatermark(EVENT_TIME, delay)
     df = drop_tombstones(df).withColumn("community", lower_ascii("community"))
