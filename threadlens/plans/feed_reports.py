@@ -187,3 +187,33 @@ def token_table(spark: SparkSession, tables_dir: str, output_path: str | None =
      .write.mode("overwrite").partitionBy("day").parquet(output_path))
     ddl = "id string, community string, hour_start timestamp, pos int, word string, day date"
     return read_back(spark, output_path, ddl).drop("day")
+
+
+# ------------------------------------------------------- jobs run on the feed
+
+def feed_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The word job on the feed table itself: the ``k`` most used non-stop words of current comments."""
+    counts = count_words(comment_words(spark, tables_dir, []))
+    return top_k(counts, k).select("word", "count", "rank")
+
+
+def feed_top_nouns(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The noun job on the feed table itself: the ``k`` most used nouns of current comments."""
+    counts = count_words(comment_nouns(spark, tables_dir, []))
+    return top_k(counts, k).select("word", "count", "rank")
+
+
+def thread_activity_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per thread and UTC hour: comments, communities, total score and tombstones (all bodies).
+
+    Threads are ``link_id`` values as given; a few hot threads recur in many
+    communities, which the per-task partial aggregates absorb.
+    """
+    comments = with_hour(current_comments(
+        spark, tables_dir, ["community", "created_utc", "link_id", "score", "body"],
+        drop_dead=False))
+    return comments.groupBy("link_id", "hour_start").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_distinct("community").alias("communities"),
+        F.sum("score").alias("total_score"),
+        F.count(F.when(F.col("body").isin(list(TOMBSTONES)), 1)).alias("deleted"))
