@@ -6,6 +6,8 @@ Scans, filters, projections, validation and deduplication; each takes
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,17 +78,22 @@ def epoch_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("request_id", cutoff.alias("cutoff"))
 
 
-def feed_dedupe_latest(spark: SparkSession, tables_dir: str,
-                       output_path: str | None = None) -> DataFrame:
-    """The current version of every comment, written as a table keyed by id.
+def feed_dedupe_latest(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                       table: str | None = None, buckets: int | None = None) -> DataFrame:
+    """The current version of every comment, written as a catalog table bucketed by id.
 
-    The table is replaced as a whole by each run (the merge of old and new
-    versions is the ``latest_versions`` reduction over all deliveries).
+    Bucketing by ``id`` keys the table: later joins or merges on ``id`` with
+    the same bucket count read co-located files and skip the shuffle. Each
+    run replaces the table (the merge of old and new versions is the
+    ``latest_versions`` reduction over all deliveries).
     """
     output_path = output_path or work_dir(spark, "feed_latest")
+    table = table or f"feed_latest_{uuid.uuid4().hex[:12]}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     latest = latest_versions(read_feed(spark, tables_dir))
-    latest.repartition("id").write.mode("overwrite").parquet(output_path)
-    return spark.read.schema(schemas.FEED).parquet(output_path)
+    (latest.write.mode("overwrite").format("parquet").option("path", output_path)
+     .bucketBy(buckets, "id").sortBy("id").saveAsTable(table))
+    return spark.table(table).select(*schemas.FEED.fieldNames())
 
 
 # The checks a feed record must pass, in order; the first failing one is the reason.
@@ -128,10 +135,14 @@ def landing_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_quality_report(spark: SparkSession, tables_dir: str,
                            report_path: str | None = None) -> DataFrame:
-    """Per landing file: valid, unparsable, tombstoned and empty rows; written beside staging."""
-    report_path = report_path or work_dir(spark, "landing_quality")
-    report = landing.quality_report(read_table(spark, tables_dir, "landing_comments"))
-    report.write.mode("overwrite").parquet(report_path)
+    """Per landing file: valid, unparsable, tombstoned and empty rows.
+
+    The report is written by the staging step, next to the staged and rejected rows.
+    """
+    base = work_dir(spark, "staging")
+    report_path = report_path or f"{base}/quality"
+    landing.stage(read_table(spark, tables_dir, "landing_comments"), f"{base}/staged",
+                  f"{base}/rejected", report_path)
     return read_back(spark, report_path, "source_file string, rows bigint, bad_time bigint, "
                      "bad_score bigint, tombstones bigint, empty bigint, over_cap boolean")
 
@@ -142,5 +153,6 @@ def stage_landing_to_parquet(spark: SparkSession, tables_dir: str,
     """Typed Parquet staging of all landed rows; unparsable rows go to quarantine."""
     base = work_dir(spark, "staging")
     staged = landing.stage(read_table(spark, tables_dir, "landing_comments"),
-                           staging_path or f"{base}/staged", quarantine_path or f"{base}/rejected")
+                           staging_path or f"{base}/staged", quarantine_path or f"{base}/rejected",
+                           f"{base}/quality")
     return staged.select("time", "comment_id", "link_id", "comment", "score", "source_file")
