@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from threadlens.streaming.feed import (EVENT_TIME, append_to_parquet, hourly_cou
 
 
 HOURLY_COUNTS_DDL = "community string, hour_start timestamp, word string, count bigint"
+TOTALS_DDL = "community string, word string, count bigint, v int"
 LATEST_DDL = ("community string, created_utc double, id string, link_id string, body string, "
               "score bigint, received_at timestamp, day date")
 
@@ -89,12 +91,14 @@ def feed_to_landing(spark: SparkSession, source_path: str, tracked: DataFrame,
             .select("community", "hour", *LANDING_FIELDS))
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_if_written(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
+    """A table this job writes, or None before its first write."""
     try:
-        return spark.read.parquet(path)
-    except Exception as err:  # a table that was never written has no files yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        df = spark.read.schema(ddl).parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
@@ -117,7 +121,7 @@ def merge_latest(batch: DataFrame, table_path: str) -> list:
     days = [r.day for r in incoming.select("day").distinct().collect()]
     if not days:
         return []
-    existing = _read_if_exists(spark, table_path)
+    existing = _read_if_written(spark, table_path, LATEST_DDL)
     if existing is not None:
         incoming = incoming.unionByName(existing.where(F.col("day").isin(days)))
     merged = latest_versions(incoming).checkpoint(eager=True)
@@ -147,7 +151,7 @@ def tombstone_rate(spark: SparkSession, source_path: str, table_path: str, stats
         days = merge_latest(batch, table_path)
         if not days:
             return
-        current = spark.read.parquet(table_path).where(F.col("day").isin(days))
+        current = publish.read_back(spark, table_path, LATEST_DDL).where(F.col("day").isin(days))
         body = F.col("body")
         stats = (current.withColumn("hour_start", hour_start("created_utc"))
                  .groupBy("day", "community", "hour_start").agg(
@@ -158,18 +162,14 @@ def tombstone_rate(spark: SparkSession, source_path: str, table_path: str, stats
         (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(stats_path))
 
-    run_available(stream_writer(read_feed_stream(spark, source_path, files_per_trigger), update),
-                  checkpoint_path)
+    stream = read_feed_stream(spark, source_path, files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(update), checkpoint_path)
     stats_ddl = ("community string, hour_start timestamp, total bigint, deleted bigint, "
                  "removed bigint, empty bigint, day date")
     return publish.read_back(spark, stats_path, stats_ddl).select(
         "community", "hour_start", "total", "deleted", "removed", "empty")
 
 
-def stream_writer(stream: DataFrame, handler):
-    return stream.writeStream.foreachBatch(handler)
-
-
 def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoint_path: str,
                 delay: str = "7 days", late_seconds: int = 3600,
                 files_per_trigger: int = 1) -> DataFrame:
@@ -216,7 +216,7 @@ def incremental_landing_counts(spark: SparkSession, landing_path: str,
                                & ~F.col("comment").isin(list(TOMBSTONES)))
         delta = count_words(word_occurrences(comments, stop_words, "comment", ["community"]),
                             ["community"])
-        previous = _read_if_exists(spark, totals_path)
+        previous = _read_if_written(spark, totals_path, TOTALS_DDL)
         if previous is not None:
             earlier = previous.where(F.col("v") < batch_id)
             last = earlier.agg(F.max("v")).first()[0]
@@ -226,7 +226,7 @@ def incremental_landing_counts(spark: SparkSession, landing_path: str,
         totals.write.mode("overwrite").parquet(f"{totals_path}/v={batch_id}")
 
     run_available(files.writeStream.foreachBatch(merge), checkpoint_path)
-    stored = _read_if_exists(spark, totals_path)
+    stored = _read_if_written(spark, totals_path, TOTALS_DDL)
     if stored is None:
         return spark.createDataFrame([], "community string, word string, count bigint")
     last = stored.agg(F.max("v")).first()[0]
