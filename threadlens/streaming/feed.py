@@ -37,8 +37,10 @@ def hourly_counts(stream: DataFrame, stop_words: Sequence[str], delay: str = "7
     """Word (or noun) occurrences per community and event-time hour, as comments arrive.
 
     In append mode each (hour, word) row is emitted once, final, when the
-    watermark passes the end of the hour; records later than ``delay`` for
-    a closed hour are dropped. Re-deliveries and edits count as delivered.
+    watermark passes the end of the hour. The watermark after a micro-batch
+    is the latest creation time seen minus ``delay``; a record is dropped as
+    late when its hour ended at or before the watermark of the batch before
+    its own. Re-deliveries and edits count as delivered.
 
     Spark applies filters that do not involve event time (tombstones,
     ``community``) before it tracks the watermark, so event time follows the
