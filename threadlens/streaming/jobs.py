@@ -85,9 +85,9 @@ def feed_to_landing(spark: SparkSession, source_path: str, tracked: DataFrame,
               .outputMode("append").format("csv").option("path", landing_path)
               .options(**landing.CSV_WRITE_OPTIONS).partitionBy("community", "hour"))
     run_available(writer, checkpoint_path)
-    schema = "time string, comment_id string, link_id string, comment string, score string, " \
-             "community string, hour string"
-    return (spark.read.options(**landing.CSV_READ_OPTIONS).schema(schema).csv(landing_path)
+    schema = ("time string, comment_id string, link_id string, comment string, score string, "
+              "community string, hour string")
+    return (landing.read_landing(spark, landing_path, schema, keep_empty=True)
             .select("community", "hour", *LANDING_FIELDS))
 
 
