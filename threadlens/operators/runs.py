@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.operators.stopwords import StopList
+
 from threadlens.functions.text import sanitize
 from threadlens.functions.time import HOUR
 from threadlens.operators.feed import drop_tombstones, newest_per_group
@@ -42,7 +44,7 @@ def assign_runs(comments: DataFrame, runs: DataFrame) -> DataFrame:
         .drop("_hour")
 
 
-def run_counts(comments: DataFrame, runs: DataFrame, stop_words: Sequence[str],
+def run_counts(comments: DataFrame, runs: DataFrame, stop_words: StopList | Sequence[str],
                lexicon: DataFrame | None = None, cap: bool = True,
                clean_text: bool = False, run_cols: Sequence[str] = ()) -> DataFrame:
     """Top words (or nouns, with a ``lexicon``) of every run.

@@ -6,9 +6,9 @@ Two tokenizations exist, as in the two counting jobs:
 * *noun-job tokens*: lower-case, delete ASCII punctuation and ’, split
   Treebank-style (Unicode white space, quote marks, fused forms).
 
-Counting paths explode first and filter stop words per row with a hash-set
-``isin`` (code-generated); paths that need positions among the kept words
-filter the array first.
+Counting paths explode first and filter stop words per row (a code-generated
+hash set for a small list, an anti-join for a large one); paths that need
+positions among the kept words filter the array first.
 """
 
 from __future__ import annotations
@@ -19,32 +19,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.tagging import is_noun, suffix_tag
-from threadlens.functions.text import ascii_words, noun_job_tokens, remove_words
+from threadlens.functions.text import ascii_words, noun_job_tokens
+from threadlens.operators.stopwords import StopList
 from threadlens.sources.tables import MAX_BROADCAST_LEXICON, bounded_broadcast
 
 
-def word_occurrences(df: DataFrame, stop_words: Sequence[str], text: str = "body",
+def word_occurrences(df: DataFrame, stop_words: StopList | Sequence[str], text: str = "body",
                      keep: Sequence[str] = ()) -> DataFrame:
     """One row per kept word occurrence: ``keep`` columns and ``word``.
 
     Repeats within a comment all count. Empty pieces never appear.
     """
     exploded = df.select(*keep, F.explode(ascii_words(text)).alias("word"))
-    if stop_words:
-        exploded = exploded.where(~F.col("word").isin(sorted(set(stop_words))))
-    return exploded
+    return StopList.of(stop_words).drop_rows(exploded, "word")
 
 
-def positioned_words(df: DataFrame, stop_words: Sequence[str], text: str = "body",
-                     keep: Sequence[str] = ()) -> DataFrame:
-    """Word occurrences with ``pos``, the 0-based position among the kept words."""
-    words = remove_words(ascii_words(text), stop_words)
-    return df.select(*keep, F.posexplode(words).alias("pos", "word"))
-
+def positioned_words(df: DataFrame, stop_words: StopList | Sequence[str], text: str = "body",
+                     keep: Sequence[str] = (), keys: Sequence[str] | None = None) -> DataFrame:
+    """Word occurrences with ``pos``, the 0-based position among the kept words.
 
-def noun_job_token_array(text: str, stop_words: Sequence[str]):
-    """Noun-job tokens of a comment with the stop words removed, as an array column."""
-    return remove_words(noun_job_tokens(text), stop_words)
+    ``keys`` (a subset of ``keep`` that identifies a comment) lets a large
+    stop list regroup the words of each comment.
+    """
+    words = StopList.of(stop_words).drop_from_array(
+        df.select(*keep, ascii_words(text).alias("_words")), F.col("_words"), "_kept", keys)
+    return words.select(*keep, F.posexplode("_kept").alias("pos", "word"))
 
 
 def tag_words(df: DataFrame, lexicon: DataFrame, word: str = "word",
@@ -63,20 +62,21 @@ def tag_words(df: DataFrame, lexicon: DataFrame, word: str = "word",
             .drop("_lex_word", "_lex_tag"))
 
 
-def tagged_tokens(df: DataFrame, stop_words: Sequence[str], lexicon: DataFrame,
-                  text: str = "body", keep: Sequence[str] = ()) -> DataFrame:
+def tagged_tokens(df: DataFrame, stop_words: StopList | Sequence[str], lexicon: DataFrame,
+                  text: str = "body", keep: Sequence[str] = (),
+                  keys: Sequence[str] | None = None) -> DataFrame:
     """One row per remaining noun-job token: ``keep``, ``pos``, ``word``, ``tag``."""
-    tokens = df.select(*keep, F.posexplode(noun_job_token_array(text, stop_words))
-                       .alias("pos", "word"))
+    kept = StopList.of(stop_words).drop_from_array(
+        df.select(*keep, noun_job_tokens(text).alias("_tokens")), F.col("_tokens"), "_kept", keys)
+    tokens = kept.select(*keep, F.posexplode("_kept").alias("pos", "word"))
     return tag_words(tokens, lexicon)
 
 
-def noun_occurrences(df: DataFrame, stop_words: Sequence[str], lexicon: DataFrame,
+def noun_occurrences(df: DataFrame, stop_words: StopList | Sequence[str], lexicon: DataFrame,
                      text: str = "body", keep: Sequence[str] = ()) -> DataFrame:
     """One row per noun occurrence: ``keep`` and ``word`` (repeats count)."""
     tokens = df.select(*keep, F.explode(noun_job_tokens(text)).alias("word"))
-    if stop_words:
-        tokens = tokens.where(~F.col("word").isin(sorted(set(stop_words))))
+    tokens = StopList.of(stop_words).drop_rows(tokens, "word")
     tagged = tag_words(tokens, lexicon)
     return tagged.where(is_noun("tag")).drop("tag")
 

@@ -181,7 +181,8 @@ def token_table(spark: SparkSession, tables_dir: str, output_path: str | None =
     stops = stop_word_list(spark, tables_dir, STOP_LIST)
     comments = with_day(with_hour(current_comments(spark, tables_dir,
                                                    ["community", "created_utc", "body"])))
-    tokens = positioned_words(comments, stops, "body", ["id", "community", "hour_start", "day"])
+    tokens = positioned_words(comments, stops, "body", ["id", "community", "hour_start", "day"],
+                              keys=["id"])
     (tokens.select("id", "community", "hour_start", F.col("pos").cast("int").alias("pos"),
                    "word", "day")
      .write.mode("overwrite").partitionBy("day").parquet(output_path))

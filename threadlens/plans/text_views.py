@@ -49,32 +49,32 @@ def word_tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
         *KEYS, tx.noun_job_tokens("body").alias("tokens"))
 
 
+def _without_stop_words(spark: SparkSession, tables_dir: str, tokens, list_name: str):
+    stops = stop_word_list(spark, tables_dir, list_name)
+    bodies = delivered_bodies(spark, tables_dir)
+    return stops.drop_from_array(bodies, tokens, "tokens", KEYS).select(*KEYS, "tokens")
+
+
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stops = stop_word_list(spark, tables_dir, STOP_LIST)
-    tokens = tx.remove_words(tx.whitespace_tokens("body"), stops)
-    return delivered_bodies(spark, tables_dir).select(*KEYS, tokens.alias("tokens"))
+    return _without_stop_words(spark, tables_dir, tx.whitespace_tokens("body"), STOP_LIST)
 
 
 def remove_stop_words_custom(spark: SparkSession, tables_dir: str,
                              list_name: str = "basic") -> DataFrame:
-    stops = stop_word_list(spark, tables_dir, list_name)
-    tokens = tx.remove_words(tx.noun_job_tokens("body"), stops)
-    return delivered_bodies(spark, tables_dir).select(*KEYS, tokens.alias("tokens"))
+    return _without_stop_words(spark, tables_dir, tx.noun_job_tokens("body"), list_name)
 
 
 def join_split_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the non-stop words into one comma-joined string and unpack it again."""
-    stops = stop_word_list(spark, tables_dir, STOP_LIST)
-    words = tx.remove_words(tx.whitespace_tokens("body"), stops)
-    packed = tx.join_tokens(words)
-    return delivered_bodies(spark, tables_dir).select(
-        *KEYS, packed.alias("packed"), tx.split_tokens(packed).alias("unpacked"))
+    words = _without_stop_words(spark, tables_dir, tx.whitespace_tokens("body"), STOP_LIST)
+    packed = tx.join_tokens("tokens")
+    return words.select(*KEYS, packed.alias("packed"), tx.split_tokens(packed).alias("unpacked"))
 
 
 def pos_tag_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     stops = stop_word_list(spark, tables_dir, STOP_LIST)
     tagged = tagged_tokens(delivered_bodies(spark, tables_dir), stops,
-                           read_lexicon(spark, tables_dir), "body", KEYS)
+                           read_lexicon(spark, tables_dir), "body", KEYS, keys=KEYS)
     return tagged.select(*KEYS, F.col("pos").cast("int").alias("pos"), "word", "tag")
 
 
@@ -88,10 +88,8 @@ def extract_nouns_per_comment(spark: SparkSession, tables_dir: str) -> DataFrame
     Tokens are tagged as rows (so the lexicon can be a broadcast join) and
     regrouped by comment; ``posexplode_outer`` keeps comments with no tokens.
     """
-    stops = stop_word_list(spark, tables_dir, STOP_LIST)
-    comments = delivered_bodies(spark, tables_dir)
-    tokens = comments.select(*KEYS, F.posexplode_outer(
-        tx.remove_words(tx.noun_job_tokens("body"), stops)).alias("pos", "word"))
+    kept = _without_stop_words(spark, tables_dir, tx.noun_job_tokens("body"), STOP_LIST)
+    tokens = kept.select(*KEYS, F.posexplode_outer("tokens").alias("pos", "word"))
     tagged = tag_words(tokens, read_lexicon(spark, tables_dir))
     noun = F.when(F.col("word").isNotNull() & is_noun("tag"), F.struct("pos", "word"))
     grouped = tagged.groupBy(*KEYS).agg(F.sort_array(F.collect_list(noun)).alias("_nouns"))

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 
-# Largest stop list that is inlined into expressions as a literal set.
-MAX_STOP_WORDS = 100_000
 # Largest lexicon that is broadcast to every task; a larger one is shuffle-joined.
 MAX_BROADCAST_LEXICON = 2_000_000
 
@@ -37,20 +35,14 @@ def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FEED).json(path)
 
 
-def stop_word_list(spark: SparkSession, tables_dir: str, list_name: str = "extended") -> list[str]:
-    """The words of one stop list, deduplicated.
+def stop_word_list(spark: SparkSession, tables_dir: str, list_name: str = "extended"):
+    """One stop list of the ``stop_words`` table (see ``operators.stopwords.StopList``).
 
-    A stop list is a small fixed parameter; it is checked against
-    ``MAX_STOP_WORDS`` before it is brought to the driver, and then inlined
-    as a hash set into the filters that use it.
+    Small lists come back inlined as a hash set; a list too large to inline
+    stays a table and is applied with joins.
     """
-    df = (read_table(spark, tables_dir, "stop_words")
-          .where(F.col("list_name") == list_name)
-          .select("word").distinct())
-    rows = df.limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list {list_name!r} has more than {MAX_STOP_WORDS} words")
-    return sorted(r.word for r in rows if r.word is not None)
+    from threadlens.operators.stopwords import StopList
+    return StopList.load(spark, tables_dir, list_name)
 
 
 def read_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:

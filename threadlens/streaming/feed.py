@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from threadlens.operators.stopwords import StopList
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens import schemas
@@ -31,7 +33,7 @@ def read_feed_stream(spark: SparkSession, source_path: str, files_per_trigger: i
     return stream.withColumn(EVENT_TIME, F.timestamp_seconds("created_utc"))
 
 
-def hourly_counts(stream: DataFrame, stop_words: Sequence[str], delay: str = "7 days",
+def hourly_counts(stream: DataFrame, stop_words: StopList | Sequence[str], delay: str = "7 days",
                   lexicon: DataFrame | None = None, community: str | None = None,
                   by_community: bool = True) -> DataFrame:
     """Word (or noun) occurrences per community and event-time hour, as comments arrive.

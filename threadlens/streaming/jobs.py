@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.operators.stopwords import StopList
+
 from threadlens.functions.text import TOMBSTONES, is_blank, lower_ascii
 from threadlens.functions.time import epoch_seconds, hour_label, hour_start, utc_day
 from threadlens.operators.collector import LANDING_FIELDS, sanitize_fields, stringify
@@ -29,7 +31,7 @@ LATEST_DDL = ("community string, created_utc double, id string, link_id string,
               "score bigint, received_at timestamp, day date")
 
 
-def hourly_word_counts(spark: SparkSession, source_path: str, stop_words: Sequence[str],
+def hourly_word_counts(spark: SparkSession, source_path: str, stop_words: StopList | Sequence[str],
                        sink_path: str, checkpoint_path: str, delay: str = "7 days",
                        files_per_trigger: int = 1) -> DataFrame:
     """Words per community and event-time hour; each row final when emitted."""
@@ -38,7 +40,7 @@ def hourly_word_counts(spark: SparkSession, source_path: str, stop_words: Sequen
     return publish.read_back(spark, sink_path, HOURLY_COUNTS_DDL)
 
 
-def hourly_top_nouns(spark: SparkSession, source_path: str, stop_words: Sequence[str],
+def hourly_top_nouns(spark: SparkSession, source_path: str, stop_words: StopList | Sequence[str],
                      lexicon: DataFrame, community: str, table_path: str,
                      checkpoint_path: str, k: int = 100, delay: str = "7 days",
                      files_per_trigger: int = 1) -> DataFrame:
@@ -195,7 +197,7 @@ def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoin
 
 
 def incremental_landing_counts(spark: SparkSession, landing_path: str,
-                               stop_words: Sequence[str], totals_path: str,
+                               stop_words: StopList | Sequence[str], totals_path: str,
                                checkpoint_path: str, files_per_trigger: int = 10) -> DataFrame:
     """Count words of newly landed files only, merging them into stored totals.
 
