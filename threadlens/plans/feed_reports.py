@@ -218,3 +218,30 @@ def thread_activity_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("community").alias("communities"),
         F.sum("score").alias("total_score"),
         F.count(F.when(F.col("body").isin(list(TOMBSTONES)), 1)).alias("deleted"))
+
+
+def hourly_noun_share_change(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per community and hour, the ``k`` nouns whose share rose most against the hour a day earlier.
+
+    A noun's share is its occurrences over all noun occurrences of that
+    community and hour. Only hours whose same hour one day earlier had nouns
+    are compared; a noun absent then had share 0. Ties go by word.
+    """
+    counts = count_words(comment_nouns(spark, tables_dir, ["community", "hour_start"]),
+                         ["community", "hour_start"])
+    totals = counts.groupBy("community", "hour_start").agg(F.sum("count").alias("_total"))
+    shares = (counts.join(totals, ["community", "hour_start"])
+              .withColumn("share", F.col("count") / F.col("_total"))
+              .select("community", "hour_start", "word", "share"))
+    day_later = F.col("hour_start") + F.expr("INTERVAL 1 DAY")
+    earlier = shares.select("community", day_later.alias("hour_start"), "word",
+                            F.col("share").alias("previous_share"))
+    compared_hours = totals.select("community", day_later.alias("hour_start"))
+    compared = (shares.join(compared_hours, ["community", "hour_start"], "left_semi")
+                .join(earlier, ["community", "hour_start", "word"], "left")
+                .withColumn("previous_share", F.coalesce("previous_share", F.lit(0.0)))
+                .withColumn("change", F.col("share") - F.col("previous_share"))
+                .where(F.col("change") > 0))
+    order = [F.col("change").desc(), F.col("word").asc()]
+    return (top_k(compared, k, ["community", "hour_start"], order)
+            .select("community", "hour_start", "word", "share", "previous_share", "change", "rank"))
