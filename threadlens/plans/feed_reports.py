@@ -17,7 +17,7 @@ from threadlens.operators.ranking import global_rank, top_k
 from threadlens.operators.words import count_words, positioned_words
 from threadlens.plans.common import (HOT_COMMUNITY, STOP_LIST, comment_nouns, comment_words,
                                      current_comments, score_band, with_day, with_hour)
-from threadlens.session import work_dir
+from threadlens.session import checkpoint_root, work_dir
 from threadlens.sources.publish import read_back
 from threadlens.sources.tables import stop_word_list
 
@@ -225,10 +225,13 @@ def hourly_noun_share_change(spark: SparkSession, tables_dir: str, k: int = 5) -
 
     A noun's share is its occurrences over all noun occurrences of that
     community and hour. Only hours whose same hour one day earlier had nouns
-    are compared; a noun absent then had share 0. Ties go by word.
+    are compared; a noun absent then had share 0. Ties go by word. The
+    per-hour counts feed four branches of the plan, so they are computed once
+    and saved with ``checkpoint()``.
     """
+    checkpoint_root(spark)
     counts = count_words(comment_nouns(spark, tables_dir, ["community", "hour_start"]),
-                         ["community", "hour_start"])
+                         ["community", "hour_start"]).checkpoint(eager=True)
     totals = counts.groupBy("community", "hour_start").agg(F.sum("count").alias("_total"))
     shares = (counts.join(totals, ["community", "hour_start"])
               .withColumn("share", F.col("count") / F.col("_total"))
