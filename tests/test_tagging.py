@@ -47,3 +47,17 @@ def test_rule_learning_fixes_context_errors(spark):
     rules = brill.learn(sentences, max_rules=3).collect()
     assert (rules[0].from_tag, rules[0].to_tag, rules[0].good, rules[0].bad) == ("NN", "VB", 3, 0)
     assert rules[0].errors_after == 0 and len(rules) == 1
+
+
+def test_tagger_agreement_counts_are_consistent(spark, data_root):
+    from threadlens.plans import feed_reports
+    folder = f"{data_root}/sf0.01"
+    rows = {r.community: r for r in tagging_models.tagger_agreement(spark, folder).collect()}
+    rule_totals = {}
+    for r in feed_reports.community_top_nouns(spark, folder, k=10**9).collect():
+        rule_totals[r.community] = rule_totals.get(r.community, 0) + r["count"]
+    assert {c: r.rule_nouns for c, r in rows.items() if r.rule_nouns} == rule_totals
+    for r in rows.values():
+        assert r.both_nouns <= min(r.rule_nouns, r.model_nouns) <= r.tokens
+        agree = (r.tokens - r.rule_nouns - r.model_nouns + 2 * r.both_nouns) / r.tokens
+        assert abs(agree - r.agreement) < 1e-9
