@@ -28,9 +28,13 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ("run_hour",
     Dynamic partition overwrite makes a rerun of an hour replace that hour and
     leave all other hours alone. Published results are top-k lists, so each
     partition is small: the rows are first gathered by partition value so
-    that each partition folder gets one file rather than one per task.
+    that each partition folder gets one file rather than one per task. The
+    number of writing tasks is fixed to the shuffle partitions, because the
+    cost here is the number of folders, not bytes: left to coalesce by size,
+    a small result would be written by one task, one folder after another.
     """
-    (df.repartition(*partition_by).write.mode("overwrite")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(tasks, *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
