@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 
-from conftest import feed_rows
+from handmade import feed_rows
 from threadlens.operators.feed import in_window
 from threadlens.plans import feed_reports, jobs, text_views
 from threadlens.sources import landing

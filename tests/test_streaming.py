@@ -7,7 +7,7 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import FEED_SCHEMA
+from handmade import FEED_SCHEMA
 from threadlens.streaming import jobs
 
 UTC = dt.timezone.utc
