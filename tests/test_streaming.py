@@ -79,3 +79,29 @@ def test_top_nouns_per_closed_hour(spark, tmp_path):
                                 delay="10 minutes")
     got = sorted((r.word, r["count"], r["rank"]) for r in out.collect())
     assert got == [("budget", 1, 2), ("taxes", 2, 1)]
+
+
+def test_incremental_counts_fold_deltas_and_survive_a_restart(spark, tmp_path):
+    from threadlens.sources import landing
+    # Landing files made up for the test: one comment per file, two communities.
+    texts = ["cat dog", "cat", "owl cat", "dog dog", "[deleted]", "cat owl"]
+    root, totals, ckpt = str(tmp_path / "landing"), str(tmp_path / "totals"), str(tmp_path / "ckpt")
+
+    def land(i):
+        row = spark.createDataFrame([("1.0", f"c{i}", "t3_x", texts[i], "1")],
+                                    "time string, comment_id string, link_id string, comment string, score string")
+        landing.write_csv(row, f"{root}/community={'a' if i % 2 else 'b'}/file={i}")
+
+    for i in range(3):
+        land(i)
+    jobs.incremental_landing_counts(spark, root, ["the"], totals, ckpt, files_per_trigger=1,
+                                    compact_every=2)
+    for i in range(3, len(texts)):
+        land(i)
+    out = jobs.incremental_landing_counts(spark, root, ["the"], totals, ckpt, files_per_trigger=1,
+                                          compact_every=2)
+    got = sorted(tuple(r) for r in out.collect())
+    # Files 1, 3, 5 belong to community a and 0, 2, 4 to b; the tombstone counts nothing.
+    assert got == [("a", "cat", 2), ("a", "dog", 2), ("a", "owl", 1),
+                   ("b", "cat", 2), ("b", "dog", 1), ("b", "owl", 1)]
+    assert len(spark.read.parquet(f"{totals}/base").select("v").distinct().collect()) >= 2

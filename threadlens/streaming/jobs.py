@@ -11,14 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators.stopwords import StopList
-
 from threadlens.functions.text import TOMBSTONES, is_blank, lower_ascii
 from threadlens.functions.time import epoch_seconds, hour_label, hour_start, utc_day
 from threadlens.operators.collector import LANDING_FIELDS, sanitize_fields, stringify
 from threadlens.operators.feed import latest_versions
 from threadlens.operators.ranking import top_k
+from threadlens.operators.stopwords import StopList
 from threadlens.operators.words import count_words, word_occurrences
+from threadlens.session import checkpoint_root
 from threadlens.sources import landing, publish
 from threadlens.sources.tables import bounded_broadcast
 from threadlens.streaming.feed import (EVENT_TIME, append_to_parquet, hourly_counts,
@@ -26,7 +26,8 @@ from threadlens.streaming.feed import (EVENT_TIME, append_to_parquet, hourly_cou
 
 
 HOURLY_COUNTS_DDL = "community string, hour_start timestamp, word string, count bigint"
-TOTALS_DDL = "community string, word string, count bigint, v int"
+BASE_DDL = "community string, word string, count bigint, v int"
+DELTA_DDL = "community string, word string, count bigint, batch int"
 LATEST_DDL = ("community string, created_utc double, id string, link_id string, body string, "
               "score bigint, received_at timestamp, day date")
 
@@ -196,17 +197,42 @@ def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoin
                                                "late_rows bigint, max_lag_seconds double")
 
 
+def _landing_totals(spark: SparkSession, totals_path: str,
+                    base_before: int | None = None, deltas_upto: int | None = None):
+    """Stored totals: the latest base version plus the batch deltas written after it."""
+    base = _read_if_written(spark, f"{totals_path}/base", BASE_DDL)
+    deltas = _read_if_written(spark, f"{totals_path}/deltas", DELTA_DDL)
+    if base is not None and base_before is not None:
+        base = base.where(F.col("v") < base_before)
+    last = base.agg(F.max("v")).first()[0] if base is not None else None
+    parts = []
+    if last is not None:
+        parts.append(base.where(F.col("v") == last).select("community", "word", "count"))
+    if deltas is not None:
+        newer = deltas.where(F.col("batch") > (last if last is not None else -1))
+        if deltas_upto is not None:
+            newer = newer.where(F.col("batch") <= deltas_upto)
+        parts.append(newer.select("community", "word", "count"))
+    if not parts:
+        return None
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return merged.groupBy("community", "word").agg(F.sum("count").alias("count"))
+
+
 def incremental_landing_counts(spark: SparkSession, landing_path: str,
                                stop_words: StopList | Sequence[str], totals_path: str,
-                               checkpoint_path: str, files_per_trigger: int = 10) -> DataFrame:
+                               checkpoint_path: str, files_per_trigger: int = 10,
+                               compact_every: int = 16) -> DataFrame:
     """Count words of newly landed files only, merging them into stored totals.
 
     The file source records every processed file in the checkpoint, so a
     restarted run skips files already counted. The landing folder is laid
-    out as ``community=<name>/...``. Each micro-batch writes a new version of
-    the totals (previous totals plus the batch's counts) under
-    ``v=<batch id>``; a replayed batch rewrites the same version from the
-    same previous one, so nothing is counted twice.
+    out as ``community=<name>/...``. Each micro-batch writes only its own
+    counts, as partition ``batch=<id>`` of the deltas (a replayed batch
+    rewrites the same partition, so nothing counts twice); every
+    ``compact_every`` batches the deltas are folded into a new base version
+    ``v=<id>``. The totals are the latest base plus the deltas after it, so a
+    batch costs what it reads, not the size of the totals.
     """
     schema = ("time string, comment_id string, link_id string, comment string, score string, "
               "community string")
@@ -217,20 +243,19 @@ def incremental_landing_counts(spark: SparkSession, landing_path: str,
         comments = batch.where(F.col("comment").isNotNull()
                                & ~F.col("comment").isin(list(TOMBSTONES)))
         delta = count_words(word_occurrences(comments, stop_words, "comment", ["community"]),
-                            ["community"])
-        previous = _read_if_written(spark, totals_path, TOTALS_DDL)
-        if previous is not None:
-            earlier = previous.where(F.col("v") < batch_id)
-            last = earlier.agg(F.max("v")).first()[0]
-            if last is not None:
-                delta = delta.unionByName(earlier.where(F.col("v") == last).drop("v"))
-        totals = delta.groupBy("community", "word").agg(F.sum("count").alias("count"))
-        totals.write.mode("overwrite").parquet(f"{totals_path}/v={batch_id}")
+                            ["community"]).withColumn("batch", F.lit(batch_id))
+        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{totals_path}/deltas"))
+        if (batch_id + 1) % compact_every == 0:
+            totals = _landing_totals(spark, totals_path, base_before=batch_id,
+                                     deltas_upto=batch_id)
+            if totals is not None:
+                checkpoint_root(spark)
+                totals.checkpoint(eager=True).write.mode("overwrite").parquet(
+                    f"{totals_path}/base/v={batch_id}")
 
     run_available(files.writeStream.foreachBatch(merge), checkpoint_path)
-    stored = _read_if_written(spark, totals_path, TOTALS_DDL)
-    if stored is None:
+    totals = _landing_totals(spark, totals_path)
+    if totals is None:
         return spark.createDataFrame([], "community string, word string, count bigint")
-    last = stored.agg(F.max("v")).first()[0]
-    return stored.where(F.col("v") == last).select("community", "word",
-                                                   F.col("count").cast("long"))
+    return totals.select("community", "word", F.col("count").cast("long"))
