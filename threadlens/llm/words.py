@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import unicodedata
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -20,8 +22,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX_2 = np.uint64(0xC2B2AE3D27D4EB4F)
 
-#: Words whose tokens a worker remembers, and the longest word it remembers.
-_REMEMBERED_WORDS = 250_000
+#: Words and word stems whose tokens a worker remembers, and the longest word it remembers.
+_REMEMBERED_WORDS = 400_000
+_REMEMBERED_STEMS = 500_000
 _REMEMBERED_LENGTH = 64
 
 
@@ -52,12 +55,25 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+#: Byte-level vocabularies write a byte as the character of that number if it is visible in Latin-1,
+#: and number the others from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = sorted(set(range(256)) - set(_VISIBLE))
+_BYTE_SYMBOLS = {byte: chr(byte) for byte in _VISIBLE} | {
+    byte: chr(256 + i) for i, byte in enumerate(_HIDDEN)}
+
+
+def _lower(word: str) -> str:
+    """Lower-case a word of letters as the tokenizer does: each by itself, not by its neighbours."""
+    return word.lower() if word.isalpha() and "Σ" not in word else word
+
+
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that drop white space.
+    """Token ids of whole texts, for tokenizers that drop white space and case.
 
     Such a tokenizer never joins characters across a space, so a text's ids are its words' ids in
-    order. Common words are tokenized once per worker and remembered, least recently used ones
-    are forgotten first.
+    order. It never joins a letter and a full stop or comma either, so words are remembered without
+    them. The least recently used ones are forgotten first.
     """
 
     def __init__(self, definition: str):
@@ -65,15 +81,27 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self._remembered = functools.lru_cache(_REMEMBERED_WORDS)(self._word)
+        self._remembered_stem = functools.lru_cache(_REMEMBERED_STEMS)(self._stem)
 
     def _word(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            return self._remembered_stem(_lower(word[:-1])) + self._remembered_stem(word[-1])
+        return self._remembered_stem(_lower(word)) if len(word) <= _REMEMBERED_LENGTH else self._stem(word)
+
+    def _stem(self, stem: str) -> bytes:
+        if stem.isalpha() and stem == stem.lower() and unicodedata.is_normalized("NFC", stem):
+            # Nothing to normalize or to split: the vocabulary alone decides.
+            symbols = stem if stem.isascii() else "".join([_BYTE_SYMBOLS[byte] for byte in stem.encode()])
+            return array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
+        return array("I", self._tokenizer.encode(stem, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         words = (text or "").replace("\n", " ").split(" ")
+        if len(max(words, key=len)) <= _REMEMBERED_LENGTH:
+            return b"".join(map(self._remembered, words))
         return b"".join([self._remembered(word) if len(word) <= _REMEMBERED_LENGTH
                          else self._word(word) for word in words])
 
