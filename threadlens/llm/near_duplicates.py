@@ -7,11 +7,12 @@ Two documents are linked if their sets of word shingles have a Jaccard similarit
   each starting at another value. In such an order, documents that agree on the longest prefix are
   neighbours, and a region is a run that agrees on the first four values. In a sparse region all
   documents are compared, in a crowded one those next to each other, which agree to a greater depth.
-* Neighbours whose signatures promise enough similarity are confirmed on their full sets. First each
-  document is confirmed with its most similar neighbour of smaller id, which joins nearly all
-  groups; then all pairs are confirmed whose documents are still in different groups.
+* Neighbours whose signatures promise enough similarity are confirmed on their full sets. A first
+  pass confirms each document with its most similar direct neighbour of smaller id, which joins
+  nearly all copies. A second pass looks at more neighbours but leaves out those in one group
+  already, so that a group of thousands of copies does not compare them over and over.
 * In a crowded region a document's only partner may be no neighbour of it in any order. So a document
-  that came close to a group without joining it is compared with the signatures of the whole group.
+  that came close to a group without joining it is compared with the whole group, in blocks.
 """
 
 from __future__ import annotations
@@ -32,11 +33,10 @@ PERCENT = 80
 
 VALUES = 128
 ORDERS = 32
-DEPTH = 4  # values that a region shares
 NEIGHBOURS = 4  # documents before each one in an order that it is compared with
 
 #: Signatures that one task compares with as many others at once.
-_BLOCK = 2000
+_BLOCK = 1000
 
 #: How far below the threshold an estimate from 128 values may lie: four standard deviations.
 _MARGIN = 4 * (0.8 * 0.2 / VALUES) ** 0.5
@@ -91,27 +91,31 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, a long, b long, signature binary")
 
 
-def _forest_neighbours(classes: DataFrame) -> DataFrame:
-    """Distinct pairs (x < y) of neighbours in any order of the forest."""
+def _forest_neighbours(classes: DataFrame, neighbours: int) -> DataFrame:
+    """Distinct pairs (x < y) of documents up to ``neighbours`` places apart in any order.
+
+    ``classes`` has the columns id, group and signature; pairs of one group are left out.
+    """
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, VALUES)
+            ids, groups = batch.column(0), batch.column(1)
+            rows = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, VALUES)
             # Four values make one number, most significant first, so numbers sort like prefixes.
             numbers = rows.astype(">u2").view(">i8").astype(np.int64)
             for order in range(ORDERS):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), order, np.int32)), pa.array(numbers[:, order]),
-                     pa.array(numbers[:, (order + 1) % ORDERS]), pa.array(ids)],
-                    ["order", "region", "deeper", "id"])
+                     pa.array(numbers[:, (order + 1) % ORDERS]), ids, groups],
+                    ["order", "region", "deeper", "id", "group"])
 
-    placed = classes.select("id", "signature").mapInArrow(
-        orders, "order int, region long, deeper long, id long")
+    placed = classes.select("id", "group", "signature").mapInArrow(
+        orders, "order int, region long, deeper long, id long, group long")
     line = Window.partitionBy("order", "region").orderBy("deeper", "id")
-    before = F.array(*[F.lag("id", i).over(line) for i in range(1, NEIGHBOURS + 1)])
-    return placed.select("id", before.alias("before")).where(F.col("before")[0].isNotNull()).select(
-        "id", F.explode("before").alias("other")).where("other is not null").select(
-        F.least("id", "other").alias("x"), F.greatest("id", "other").alias("y")).where("x < y").distinct()
+    before = F.array(*[F.lag(F.struct("id", "group"), i).over(line) for i in range(1, neighbours + 1)])
+    other_groups = F.filter(before, lambda other: other["group"] != F.col("group"))
+    return placed.withColumn("before", before).withColumn("before", other_groups).select(
+        "id", F.explode("before.id").alias("other")).select(
+        F.least("id", "other").alias("x"), F.greatest("id", "other").alias("y")).distinct()
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -137,46 +141,58 @@ def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         "x", "y", "of_x", "of_y").mapInArrow(compare, "x long, y long, equal double")
 
 
-def _in_blocks(rows: DataFrame, signatures: DataFrame, side: str) -> DataFrame:
-    """Ids and signatures of ``rows`` (group, id), at most about ``_BLOCK`` in a row of the result."""
+def _in_blocks(rows: DataFrame, contents: DataFrame, side: str) -> DataFrame:
+    """``rows`` (group, id) with their signatures and sets, about ``_BLOCK`` in a row of the result."""
     sizes = rows.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    return rows.join(sizes, "group").join(signatures, "id").groupBy(
+    return rows.join(sizes, "group").join(contents, "id").groupBy(
         "group", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
-        F.collect_list(F.struct("id", "signature")).alias(side)).drop("block")
+        F.collect_list(F.struct("id", "signature", "value")).alias(side)).drop("block")
 
 
-def _close_to_members(near: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Promising pairs of each document in ``near`` (group, id) and any member of that group."""
+def _links_to_members(near: DataFrame, groups: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """A link, if any, of each document in ``near`` (group, id) to each block of that group."""
     least = percent / 100 - _MARGIN
 
+    def unpacked(side: pa.Scalar) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        ids, rows, sets = side.values.flatten()
+        return ids.to_numpy(), np.frombuffer(b"".join(rows.to_pylist()), np.uint16).reshape(-1, VALUES), sets
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sides in zip(*batch.columns):
-                (ids, rows), (others, members) = (
-                    (side.values.field("id").to_numpy(), np.frombuffer(b"".join(
-                        side.values.field("signature").to_pylist()), np.uint16).reshape(-1, VALUES))
-                    for side in sides)
-                for doc_id, row in zip(ids, rows):
-                    close = others[((members == row).mean(axis=1) >= least) & (others != doc_id)]
+            for side, other_side in zip(*batch.columns):
+                (ids, rows, sets), (others, members, other_sets) = unpacked(side), unpacked(other_side)
+                links = []
+                for doc_id, row, own in zip(ids.tolist(), rows, sets):
+                    equal = (members == row).mean(axis=1)
+                    for place in np.argsort(-equal):
+                        if equal[place] < least:
+                            break
+                        if others[place] != doc_id and _similar(own, other_sets[int(place)], percent):
+                            links.append((doc_id, int(others[place])))
+                            break
+                if links:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(close, doc_id)), pa.array(np.maximum(close, doc_id))], ["x", "y"])
+                        [pa.array(ids, pa.int64()) for ids in zip(*links)], ["x", "y"])
 
     members = groups.select(F.col("component").alias("group"), F.col("node").alias("id"))
     wanted = near.select("group").distinct()
-    return _in_blocks(near, classes, "near").join(
-        _in_blocks(members.join(wanted, "group"), classes, "members"), "group").select(
-        "near", "members").mapInArrow(compare, "x long, y long").distinct()
+    return _in_blocks(near, contents, "near").join(
+        _in_blocks(members.join(wanted, "group"), contents, "members"), "group").select(
+        "near", "members").mapInArrow(compare, "x long, y long")
+
+
+def _similar(x: pa.Scalar, y: pa.Scalar, percent: int) -> bool:
+    """Whether two sets, stored as sorted hashes, reach the similarity."""
+    x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(value.as_py(), np.uint64) for value in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            linked = [_similar(x, y, percent) for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["x", "y"]).filter(pa.array(linked, pa.bool_()))
 
     return _with_both(pairs.select("x", "y"), sets).select("x", "y", "of_x", "of_y").mapInArrow(
@@ -204,9 +220,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("a", "b", "n_shingles").agg(
         F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
-    pairs = stored(_promising(_forest_neighbours(classes), classes.select("id", "signature"), percent), "pairs")
-
-    members = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
+    classes = stored(classes, "classes")
+    signatures_of = classes.select("id", "signature")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,20 +229,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
                 [batch.column(0), pa.array([shingle_set(text, words).tobytes() for text in text_bytes(
                     batch.column(1))], pa.binary())], ["id", "value"])
 
+    pairs = stored(_promising(_forest_neighbours(
+        classes.withColumn("group", F.col("id")), 1), signatures_of, percent), "pairs")
+    members = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
     sets = stored(texts.join(members, "doc_id").mapInArrow(as_sets, "id long, value binary"), "sets")
     nearest = pairs.groupBy("y").agg(F.max_by("x", F.struct("equal", "x")).alias("x"))
     links = stored(_confirmed(nearest, sets, percent), "first-links")
+
     groups = connected_components(links)
-    of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-    apart = pairs.join(of("x"), "x", "left").join(of("y"), "y", "left").where(
-        F.coalesce("group_x", "x") != F.coalesce("group_y", "y"))
-    apart = stored(apart, "apart")
+    grouped = classes.join(members, F.col("id") == F.col("doc_id"), "left_semi").join(
+        groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
+    apart = stored(_promising(_forest_neighbours(grouped, NEIGHBOURS), signatures_of, percent), "apart")
     links = links.unionByName(stored(_confirmed(apart, sets, percent), "more-links"))
+
+    groups = connected_components(links)
+    of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+    apart = stored(apart.join(of("x"), "x", "left").join(of("y"), "y", "left").where(
+        F.coalesce("group_x", "x") != F.coalesce("group_y", "y")), "still-apart")
     near = apart.select("x", "group_y").unionByName(apart.select(
         F.col("y").alias("x"), F.col("group_x").alias("group_y"))).toDF("id", "group").dropna().distinct()
-    unseen = _close_to_members(near, groups, classes.select("id", "signature"), percent).join(
-        pairs, ["x", "y"], "left_anti")
-    links = links.unionByName(stored(_confirmed(unseen, sets, percent), "last-links"))
+    links = links.unionByName(stored(_links_to_members(
+        near, groups, signatures_of.join(sets, "id"), percent), "last-links"))
 
     same_id = usable.join(classes.drop("signature"), ["a", "b", "n_shingles"]).where("doc_id > id").select(
         F.col("id").alias("x"), F.col("doc_id").alias("y"))
