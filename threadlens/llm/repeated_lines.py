@@ -50,7 +50,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
         repeated = lines_of_document.groupBy("_a", "_b").agg(
             F.min("_id").alias("_first"), F.max("_id").alias("_last")).where("_first < _last")
     else:
-        repeated = lines_of_document.groupBy("_a", "_b", "_id").agg().groupBy("_a", "_b").agg(
+        repeated = lines_of_document.select("_a", "_b", "_id").distinct().groupBy("_a", "_b").agg(
             F.min("_id").alias("_first"), F.count("*").alias("_documents")
         ).where(F.col("_documents") >= min_documents)
     dropped = lines_of_document.join(repeated.select("_a", "_b", "_first"), ["_a", "_b"]).where(
