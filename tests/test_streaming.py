@@ -105,3 +105,15 @@ def test_incremental_counts_fold_deltas_and_survive_a_restart(spark, tmp_path):
     assert got == [("a", "cat", 2), ("a", "dog", 2), ("a", "owl", 1),
                    ("b", "cat", 2), ("b", "dog", 1), ("b", "owl", 1)]
     assert len(spark.read.parquet(f"{totals}/base").select("v").distinct().collect()) >= 2
+
+
+def test_arrival_lag_counts_comments_however_late(spark, tmp_path):
+    src = tmp_path / "feed"
+    src.mkdir()
+    arrival_file(src, "a", [(10, "cat"), (40 * 24 * 60, "dog")])
+    late = {"community": "GlobalAffairs", "created_utc": DAY0.timestamp(), "id": "late", "link_id": "t3_x",
+            "body": "owl", "score": 1, "received_at": DAY0 + dt.timedelta(days=30)}
+    pq.write_table(pa.Table.from_pylist([late], schema=FEED_SCHEMA), f"{src}/b.parquet")
+    lag = jobs.arrival_lag(spark, str(src), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    first = min(lag.collect(), key=lambda row: row["day"])
+    assert (first["rows"], first["late_rows"], first["max_lag_seconds"]) == (2, 1, 30 * 86400.0)

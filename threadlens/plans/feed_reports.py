@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import TOMBSTONES, text_length
-from threadlens.operators.feed import in_community
+from threadlens.functions.text import TOMBSTONES, lower_ascii, text_length
 from threadlens.operators.ranking import global_rank, top_k
 from threadlens.operators.words import count_words, positioned_words
 from threadlens.plans.common import (HOT_COMMUNITY, STOP_LIST, comment_nouns, comment_words,
@@ -91,8 +90,8 @@ def new_words_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_top_nouns(spark: SparkSession, tables_dir: str, community: str = HOT_COMMUNITY,
                      k: int = 100) -> DataFrame:
     """The top ``k`` nouns of every UTC hour of one community."""
-    comments = with_hour(in_community(
-        current_comments(spark, tables_dir, ["community", "created_utc", "body"]), community))
+    comments = with_hour(current_comments(
+        spark, tables_dir, ["created_utc", "body"], where=lower_ascii("community") == community.lower()))
     counts = count_words(comment_nouns(spark, tables_dir, ["hour_start"], comments), ["hour_start"])
     return top_k(counts, k, ["hour_start"]).select("hour_start", "word", "count", "rank")
 
@@ -128,8 +127,8 @@ def noun_counts_by_score_band(spark: SparkSession, tables_dir: str, k: int = 20)
 def trending_nouns(spark: SparkSession, tables_dir: str, community: str = HOT_COMMUNITY,
                    k: int = 10) -> DataFrame:
     """Per day, the ``k`` nouns of one community whose count rose most against the day before."""
-    comments = with_day(in_community(
-        current_comments(spark, tables_dir, ["community", "created_utc", "body"]), community))
+    comments = with_day(current_comments(
+        spark, tables_dir, ["created_utc", "body"], where=lower_ascii("community") == community.lower()))
     daily = count_words(comment_nouns(spark, tables_dir, ["day"], comments), ["day"])
     first_day = daily.agg(F.min("day").alias("_first"))
     yesterday = daily.select(F.date_add("day", 1).alias("day"), "word",

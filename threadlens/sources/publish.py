@@ -40,6 +40,15 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ("run_hour",
      .parquet(path))
 
 
+def publish_run(df: DataFrame, path: str, run_hour: str) -> None:
+    """Replace the partition of one run hour, also when the run has no rows.
+
+    Dynamic overwrite leaves a partition alone that gets no rows, so a rerun whose comments are
+    all gone would keep the old result. Writing to the partition's own folder replaces it.
+    """
+    df.coalesce(1).write.mode("overwrite").parquet(f"{path}/run_hour={run_hour}")
+
+
 def register(spark: SparkSession, table: str, path: str, columns_ddl: str,
              partition_by: Sequence[str] = ("run_hour",)) -> None:
     """Create (if missing) a catalog table over a published folder and recover its partitions.

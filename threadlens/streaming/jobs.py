@@ -21,7 +21,7 @@ from threadlens.operators.words import count_words, word_occurrences
 from threadlens.session import checkpoint_root
 from threadlens.sources import landing, publish
 from threadlens.sources.tables import bounded_broadcast
-from threadlens.streaming.feed import (EVENT_TIME, append_to_parquet, hourly_counts,
+from threadlens.streaming.feed import (append_to_parquet, hourly_counts,
                                        read_feed_stream, run_available)
 
 
@@ -174,27 +174,35 @@ def tombstone_rate(spark: SparkSession, source_path: str, table_path: str, stats
 
 
 def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoint_path: str,
-                delay: str = "7 days", late_seconds: int = 3600,
-                files_per_trigger: int = 1) -> DataFrame:
+                late_seconds: int = 3600, files_per_trigger: int = 1) -> DataFrame:
     """Per community and UTC creation day: deliveries, late deliveries and the largest lag.
 
-    Every delivered record counts, re-deliveries and edits included. Days are
-    event-time windows, emitted once when the watermark passes them.
+    Every delivered record counts, however late, re-deliveries and edits included. So there is no
+    watermark: each micro-batch writes its own counts as partition ``batch=<id>`` (a replayed batch
+    rewrites it), and reading adds them up. Records without a creation time have no day or lag and
+    are left out.
     """
-    stream = read_feed_stream(spark, source_path, files_per_trigger).withWatermark(EVENT_TIME, delay)
-    lag = epoch_seconds("received_at") - F.col("created_utc")
-    per_day = (stream.withColumn("community", lower_ascii("community"))
-               .withColumn("lag", lag)
-               .groupBy(F.window(EVENT_TIME, "1 day"), "community")
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.count(F.when(F.col("lag") > late_seconds, 1)).alias("late_rows"),
-                    F.max("lag").alias("max_lag_seconds")))
-    out = per_day.select("community",
-                         utc_day(epoch_seconds("window.start")).alias("day"),
-                         "rows", "late_rows", "max_lag_seconds")
-    append_to_parquet(out, sink_path, checkpoint_path)
-    return publish.read_back(spark, sink_path, "community string, day date, rows bigint, "
-                                               "late_rows bigint, max_lag_seconds double")
+    def count(batch: DataFrame, batch_id: int) -> None:
+        lag = epoch_seconds("received_at") - F.col("created_utc")
+        per_day = (batch.where("created_utc is not null")
+                   .groupBy(lower_ascii("community").alias("community"),
+                                 utc_day("created_utc").alias("day"))
+                   .agg(F.count(F.lit(1)).alias("rows"),
+                        F.count(F.when(lag > late_seconds, 1)).alias("late_rows"),
+                        F.max(lag).alias("max_lag_seconds")))
+        (per_day.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(sink_path))
+
+    run_available(read_feed_stream(spark, source_path, files_per_trigger).writeStream.foreachBatch(count),
+                  checkpoint_path)
+    counts = _read_if_written(spark, sink_path, "community string, day date, rows bigint, late_rows bigint, "
+                                                "max_lag_seconds double, batch bigint")
+    if counts is None:
+        return spark.createDataFrame([], "community string, day date, rows bigint, late_rows bigint, "
+                                         "max_lag_seconds double")
+    return counts.groupBy("community", "day").agg(
+        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"),
+        F.max("max_lag_seconds").alias("max_lag_seconds"))
 
 
 def _landing_totals(spark: SparkSession, totals_path: str,
