@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from threadlens.operators.feed import in_window
+from pyspark.sql import functions as F
+
+from threadlens.operators.feed import in_window, newest_per_group
+from threadlens.operators.ranking import top_k
 from threadlens.plans import feed_reports, jobs
 from threadlens.plans.common import current_comments
 from threadlens.sources import landing
@@ -46,6 +49,13 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_caps_above_a_thousand_limit_before_the_shuffle(spark, sf_small):
+    feed = read_feed(spark, sf_small)
+    text = plan(newest_per_group(feed, 2000))
+    assert "WindowGroupLimit" in text and "Partial" in text
+    assert "TakeOrderedAndProject" in plan(top_k(feed, 2000, order=[F.col("created_utc"), F.col("id")]))
+
+
 def test_landing_reader_declares_its_schema(spark, tmp_path):
     df = spark.createDataFrame([("1.0", "a", "t3_x", "hi", "1")], "time string, comment_id string, "
                                "link_id string, comment string, score string")

@@ -61,12 +61,19 @@ def test_upsert_keeps_the_latest_version_and_replays_change_nothing(spark, tmp_p
     later = first + dt.timedelta(hours=1)
     batch2 = spark.createDataFrame([("globalaffairs", t0, "a", "t3_x", "[deleted]", 3, later),
                                     ("globalaffairs", t0, "b", "t3_x", "stale", 0, DAY0)], schema)
-    jobs.merge_latest(batch1, table)
-    jobs.merge_latest(batch2, table)
-    once = sorted((r.id, r.body, r.community) for r in spark.read.parquet(table).collect())
-    jobs.merge_latest(batch2, table)
-    twice = sorted((r.id, r.body, r.community) for r in spark.read.parquet(table).collect())
-    assert once == twice == [("a", "[deleted]", "globalaffairs"), ("b", "other", "globalaffairs")]
+    def stored():
+        return sorted((r.id, r.body, r.community) for r in jobs.current_versions(spark, table).collect())
+
+    jobs.merge_latest(batch1, 0, table, fold_every=2)
+    jobs.merge_latest(batch2, 1, table, fold_every=2)
+    once = stored()
+    jobs.merge_latest(batch2, 1, table, fold_every=2)
+    assert once == stored() == [("a", "[deleted]", "globalaffairs"), ("b", "other", "globalaffairs")]
+    # A fold that stopped halfway: its base version lacks rows until the batch is replayed.
+    spark.read.parquet(f"{table}/base/v=1").where("id = 'a'").write.parquet(str(tmp_path / "half"))
+    spark.read.parquet(str(tmp_path / "half")).write.mode("overwrite").parquet(f"{table}/base/v=1")
+    jobs.merge_latest(batch2, 1, table, fold_every=2)
+    assert stored() == once
 
 
 def test_top_nouns_per_closed_hour(spark, tmp_path):

@@ -26,6 +26,9 @@ def top_k(df: DataFrame, k: int | str, by: Sequence[str] = (),
     holds a per-group limit; a literal ``bound`` on it keeps the partial limit.
     """
     order = list(order) if order is not None else by_count_then_word()
+    limit = bound if isinstance(k, str) else k
+    if not by and limit is not None:
+        df = df.orderBy(*order).limit(limit)  # no task ranks more than these
     rn = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     cap = F.col(k) if isinstance(k, str) else F.lit(k)
     keep = F.col("_rank") <= cap

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import sanitize
+from threadlens.functions.text import lower_ascii, sanitize
 from threadlens.functions.time import HOUR
 from threadlens.operators.feed import drop_tombstones, newest_per_group
 from threadlens.operators.ranking import top_k
@@ -27,6 +27,27 @@ from threadlens.sources.tables import bounded_broadcast
 RUN_KEY = "_run"
 
 
+def _run_hours(runs: DataFrame) -> DataFrame:
+    """``runs`` once for each hour that the window touches, as ``_hour``."""
+    first = F.floor((F.col("as_of_s") - F.col("lookback_seconds")) / HOUR).cast("long")
+    return runs.withColumn("_hour", F.explode(F.sequence(first, F.floor(F.col("as_of_s") / HOUR).cast("long"))))
+
+
+def needed_by_runs(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Deliveries in a community and hour that some run's window touches.
+
+    All versions of a comment share both, so this may come before versions are reduced. The first
+    and last window also bound the scan.
+    """
+    span = runs.agg(F.min(F.col("as_of_s") - F.col("lookback_seconds")).alias("start"),
+                    F.max("as_of_s").alias("end")).first()
+    hours = _run_hours(runs).select(F.col("community").alias("_of"), "_hour").distinct()
+    created = F.col("created_utc")
+    return feed.where((created > F.lit(span.start)) & (created <= F.lit(span.end))).join(
+        bounded_broadcast(hours), (lower_ascii("community") == F.col("_of"))
+        & (F.floor(created / HOUR).cast("long") == F.col("_hour")), "left_semi")
+
+
 def assign_runs(comments: DataFrame, runs: DataFrame) -> DataFrame:
     """Pair each comment with every run whose window holds it.
 
@@ -35,10 +56,8 @@ def assign_runs(comments: DataFrame, runs: DataFrame) -> DataFrame:
     seconds) and ``lookback_seconds``, plus any run columns to carry along.
     """
     lo = F.col("as_of_s") - F.col("lookback_seconds")
-    run_hours = runs.withColumn("_hour", F.explode(F.sequence(
-        F.floor(lo / HOUR).cast("long"), F.floor(F.col("as_of_s") / HOUR).cast("long"))))
     tagged = comments.withColumn("_hour", F.floor(F.col("created_utc") / HOUR).cast("long"))
-    joined = tagged.join(bounded_broadcast(run_hours), ["community", "_hour"])
+    joined = tagged.join(bounded_broadcast(_run_hours(runs)), ["community", "_hour"])
     return joined.where((F.col("created_utc") > lo) & (F.col("created_utc") <= F.col("as_of_s"))) \
         .drop("_hour")
 

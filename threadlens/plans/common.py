@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.time import hour_start, utc_day
 from threadlens.operators.feed import drop_tombstones, latest_versions, normalize_community
+from threadlens.operators.runs import needed_by_runs
 from threadlens.operators.words import noun_occurrences, word_occurrences
 from threadlens.sources.tables import read_feed, read_lexicon, stop_word_list
 
@@ -17,7 +18,8 @@ STOP_LIST = "extended"
 
 
 def current_comments(spark: SparkSession, tables_dir: str, columns: Sequence[str],
-                     drop_dead: bool = True, where: Column | None = None) -> DataFrame:
+                     drop_dead: bool = True, where: Column | None = None,
+                     runs: DataFrame | None = None) -> DataFrame:
     """The current version of each comment, with only ``columns`` read from the feed.
 
     Tombstones and NULL bodies are dropped unless ``drop_dead`` is False, and
@@ -27,11 +29,14 @@ def current_comments(spark: SparkSession, tables_dir: str, columns: Sequence[str
     it reaches the Parquet scan and the shuffle only carries what a run
     needs. It may only test fields every version of a comment shares: its
     creation time, community and thread (edits change body and score).
+    ``runs`` likewise keeps only what some run's window can hold.
     """
     cols = list(dict.fromkeys(["id", "received_at", *columns, *(["body"] if drop_dead else [])]))
     feed = read_feed(spark, tables_dir)
     if where is not None:
         feed = feed.where(where)
+    if runs is not None:
+        feed = needed_by_runs(feed, runs)
     df = latest_versions(feed.select(*cols))
     if drop_dead:
         df = drop_tombstones(df)

@@ -5,9 +5,9 @@ resumes where the last run stopped and processes only new files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,6 @@ from threadlens.operators.feed import latest_versions
 from threadlens.operators.ranking import top_k
 from threadlens.operators.stopwords import StopList
 from threadlens.operators.words import count_words, word_occurrences
-from threadlens.session import checkpoint_root
 from threadlens.sources import landing, publish
 from threadlens.sources.tables import bounded_broadcast
 from threadlens.streaming.feed import (append_to_parquet, hourly_counts,
@@ -26,10 +25,9 @@ from threadlens.streaming.feed import (append_to_parquet, hourly_counts,
 
 
 HOURLY_COUNTS_DDL = "community string, hour_start timestamp, word string, count bigint"
-BASE_DDL = "community string, word string, count bigint, v int"
-DELTA_DDL = "community string, word string, count bigint, batch int"
+TOTALS_DDL = "community string, word string, count bigint"
 LATEST_DDL = ("community string, created_utc double, id string, link_id string, body string, "
-              "score bigint, received_at timestamp, day date")
+              "score bigint, received_at timestamp")
 
 
 def hourly_word_counts(spark: SparkSession, source_path: str, stop_words: StopList | Sequence[str],
@@ -94,83 +92,83 @@ def feed_to_landing(spark: SparkSession, source_path: str, tracked: DataFrame,
             .select("community", "hour", *LANDING_FIELDS))
 
 
-def _read_if_written(spark: SparkSession, path: str, ddl: str) -> DataFrame | None:
-    """A table this job writes, or None before its first write."""
-    try:
-        df = spark.read.schema(ddl).parquet(path)
-        df.limit(0).collect()
-        return df
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+def _stored(spark: SparkSession, path: str, ddl: str, upto: int | None = None) -> DataFrame | None:
+    """Rows of the latest base version and of the batches after it, or None if there are none.
+
+    With ``upto``, only base versions before that batch and batches up to it count.
+    """
+    columns = spark.createDataFrame([], ddl).columns
+    base = publish.read_if_written(spark, f"{path}/base", f"{ddl}, v int")
+    deltas = publish.read_if_written(spark, f"{path}/deltas", f"{ddl}, batch int")
+    if base is not None and upto is not None:
+        base = base.where(F.col("v") < upto)
+    last = base.agg(F.max("v")).first()[0] if base is not None else None
+    parts = [] if last is None else [base.where(F.col("v") == last).select(*columns)]
+    if deltas is not None:
+        newer = deltas.where(F.col("batch") > (-1 if last is None else last))
+        parts.append((newer if upto is None else newer.where(F.col("batch") <= upto)).select(*columns))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _store(rows: DataFrame, batch_id: int, path: str, ddl: str, merge: Callable[[DataFrame], DataFrame],
+           fold_every: int) -> None:
+    """Write a batch as partition ``batch=<id>`` of the deltas; a replayed batch rewrites its own.
+
+    Every ``fold_every`` batches, ``merge`` folds base and deltas into a new base version. What it
+    reads stays in place, so a fold that is interrupted loses nothing: its batch is replayed.
+    """
+    (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{path}/deltas"))
+    if (batch_id + 1) % fold_every == 0:
+        stored = _stored(rows.sparkSession, path, ddl, upto=batch_id)
+        if stored is not None:
+            merge(stored).write.mode("overwrite").parquet(f"{path}/base/v={batch_id}")
 
 
-def merge_latest(batch: DataFrame, table_path: str) -> list:
-    """Merge a batch of deliveries into the table of current comment versions.
+def merge_latest(batch: DataFrame, batch_id: int, table_path: str, fold_every: int = 16) -> None:
+    """Merge a batch of deliveries into the table that ``current_versions`` reads.
 
-    The table is partitioned by the UTC day of creation. A comment's creation
-    time never changes, so all its versions fall in one day partition: only
-    the days present in the batch are read, merged (latest ``received_at``
-    wins) and rewritten. The merged rows are checkpointed before the
-    partitions they came from are overwritten. Merging the same batch twice
-    gives the same table. Returns the days rewritten.
+    A batch costs what it holds, not the size of the table. Merging it twice changes nothing.
     """
-    spark = batch.sparkSession
-    incoming = (batch.where(F.col("id").isNotNull())
-                .select("community", "created_utc", "id", "link_id", "body", "score", "received_at")
-                .withColumn("community", lower_ascii("community"))
-                .withColumn("day", utc_day("created_utc")))
-    days = [r.day for r in incoming.select("day").distinct().collect()]
-    if not days:
-        return []
-    existing = _read_if_written(spark, table_path, LATEST_DDL)
-    if existing is not None:
-        incoming = incoming.unionByName(existing.where(F.col("day").isin(days)))
-    merged = latest_versions(incoming).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
-    return days
+    incoming = batch.where(F.col("id").isNotNull()).select(
+        "community", "created_utc", "id", "link_id", "body", "score", "received_at"
+    ).withColumn("community", lower_ascii("community"))
+    _store(latest_versions(incoming), batch_id, table_path, LATEST_DDL, latest_versions, fold_every)
+
+
+def current_versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The version of each comment with the latest ``received_at`` (see ``merge_latest``)."""
+    stored = _stored(spark, table_path, LATEST_DDL)
+    return spark.createDataFrame([], LATEST_DDL) if stored is None else latest_versions(stored)
 
 
 def latest_comment_upsert(spark: SparkSession, source_path: str, table_path: str,
                           checkpoint_path: str, files_per_trigger: int = 1) -> DataFrame:
     """Keep a table of the current version of every comment up to date from the stream."""
     stream = read_feed_stream(spark, source_path, files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(lambda b, _: merge_latest(b, table_path)),
-                  checkpoint_path)
-    return publish.read_back(spark, table_path, LATEST_DDL).drop("day")
+    run_available(stream.writeStream.foreachBatch(
+        lambda batch, batch_id: merge_latest(batch, batch_id, table_path)), checkpoint_path)
+    return current_versions(spark, table_path)
 
 
 def tombstone_rate(spark: SparkSession, source_path: str, table_path: str, stats_path: str,
                    checkpoint_path: str, files_per_trigger: int = 1) -> DataFrame:
     """Per community and hour: comments, and how many are deleted, removed or empty.
 
-    Each micro-batch merges its deliveries into the current-version table,
-    then recomputes the statistics of the days it touched from that table
-    and replaces those days in the statistics table.
+    New deliveries are merged into the current-version table; the statistics are then computed
+    from it once and replace those in ``stats_path``.
     """
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        days = merge_latest(batch, table_path)
-        if not days:
-            return
-        current = publish.read_back(spark, table_path, LATEST_DDL).where(F.col("day").isin(days))
-        body = F.col("body")
-        stats = (current.withColumn("hour_start", hour_start("created_utc"))
-                 .groupBy("day", "community", "hour_start").agg(
-                     F.count(F.lit(1)).alias("total"),
-                     F.count(F.when(body == TOMBSTONES[0], 1)).alias("deleted"),
-                     F.count(F.when(body == TOMBSTONES[1], 1)).alias("removed"),
-                     F.count(F.when(body.isNull() | is_blank(body), 1)).alias("empty")))
-        (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(stats_path))
-
-    stream = read_feed_stream(spark, source_path, files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(update), checkpoint_path)
-    stats_ddl = ("community string, hour_start timestamp, total bigint, deleted bigint, "
-                 "removed bigint, empty bigint, day date")
-    return publish.read_back(spark, stats_path, stats_ddl).select(
-        "community", "hour_start", "total", "deleted", "removed", "empty")
+    current = latest_comment_upsert(spark, source_path, table_path, checkpoint_path, files_per_trigger)
+    body = F.col("body")
+    stats = (current.withColumn("hour_start", hour_start("created_utc"))
+             .groupBy("community", "hour_start").agg(
+                 F.count(F.lit(1)).alias("total"),
+                 F.count(F.when(body == TOMBSTONES[0], 1)).alias("deleted"),
+                 F.count(F.when(body == TOMBSTONES[1], 1)).alias("removed"),
+                 F.count(F.when(body.isNull() | is_blank(body), 1)).alias("empty")))
+    publish.write_parquet(stats, stats_path)
+    return publish.read_back(spark, stats_path, "community string, hour_start timestamp, total bigint, "
+                                                "deleted bigint, removed bigint, empty bigint")
 
 
 def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoint_path: str,
@@ -195,7 +193,7 @@ def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoin
 
     run_available(read_feed_stream(spark, source_path, files_per_trigger).writeStream.foreachBatch(count),
                   checkpoint_path)
-    counts = _read_if_written(spark, sink_path, "community string, day date, rows bigint, late_rows bigint, "
+    counts = publish.read_if_written(spark, sink_path, "community string, day date, rows bigint, late_rows bigint, "
                                                 "max_lag_seconds double, batch bigint")
     if counts is None:
         return spark.createDataFrame([], "community string, day date, rows bigint, late_rows bigint, "
@@ -205,26 +203,8 @@ def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoin
         F.max("max_lag_seconds").alias("max_lag_seconds"))
 
 
-def _landing_totals(spark: SparkSession, totals_path: str,
-                    base_before: int | None = None, deltas_upto: int | None = None):
-    """Stored totals: the latest base version plus the batch deltas written after it."""
-    base = _read_if_written(spark, f"{totals_path}/base", BASE_DDL)
-    deltas = _read_if_written(spark, f"{totals_path}/deltas", DELTA_DDL)
-    if base is not None and base_before is not None:
-        base = base.where(F.col("v") < base_before)
-    last = base.agg(F.max("v")).first()[0] if base is not None else None
-    parts = []
-    if last is not None:
-        parts.append(base.where(F.col("v") == last).select("community", "word", "count"))
-    if deltas is not None:
-        newer = deltas.where(F.col("batch") > (last if last is not None else -1))
-        if deltas_upto is not None:
-            newer = newer.where(F.col("batch") <= deltas_upto)
-        parts.append(newer.select("community", "word", "count"))
-    if not parts:
-        return None
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return merged.groupBy("community", "word").agg(F.sum("count").alias("count"))
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("community", "word").agg(F.sum("count").alias("count"))
 
 
 def incremental_landing_counts(spark: SparkSession, landing_path: str,
@@ -251,19 +231,9 @@ def incremental_landing_counts(spark: SparkSession, landing_path: str,
         comments = batch.where(F.col("comment").isNotNull()
                                & ~F.col("comment").isin(list(TOMBSTONES)))
         delta = count_words(word_occurrences(comments, stop_words, "comment", ["community"]),
-                            ["community"]).withColumn("batch", F.lit(batch_id))
-        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{totals_path}/deltas"))
-        if (batch_id + 1) % compact_every == 0:
-            totals = _landing_totals(spark, totals_path, base_before=batch_id,
-                                     deltas_upto=batch_id)
-            if totals is not None:
-                checkpoint_root(spark)
-                totals.checkpoint(eager=True).write.mode("overwrite").parquet(
-                    f"{totals_path}/base/v={batch_id}")
+                            ["community"])
+        _store(delta, batch_id, totals_path, TOTALS_DDL, _total, compact_every)
 
     run_available(files.writeStream.foreachBatch(merge), checkpoint_path)
-    totals = _landing_totals(spark, totals_path)
-    if totals is None:
-        return spark.createDataFrame([], "community string, word string, count bigint")
-    return totals.select("community", "word", F.col("count").cast("long"))
+    stored = _stored(spark, totals_path, TOTALS_DDL)
+    return spark.createDataFrame([], TOTALS_DDL) if stored is None else _total(stored)
