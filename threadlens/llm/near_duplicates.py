@@ -240,20 +240,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     grouped = classes.join(members, F.col("id") == F.col("doc_id"), "left_semi").join(
         groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
     apart = stored(_promising(_forest_neighbours(grouped, NEIGHBOURS), signatures_of, percent), "apart")
-    links = links.unionByName(stored(_confirmed(apart, sets, percent), "more-links"))
-
-    groups = connected_components(links)
+    groups = connected_components(stored(_confirmed(apart, sets, percent), "more-links"), groups)
     of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
     apart = stored(apart.join(of("x"), "x", "left").join(of("y"), "y", "left").where(
         F.coalesce("group_x", "x") != F.coalesce("group_y", "y")), "still-apart")
     near = apart.select("x", "group_y").unionByName(apart.select(
         F.col("y").alias("x"), F.col("group_x").alias("group_y"))).toDF("id", "group").dropna().distinct()
-    links = links.unionByName(stored(_links_to_members(
-        near, groups, signatures_of.join(sets, "id"), percent), "last-links"))
+    links = _links_to_members(near, groups, signatures_of.join(sets, "id"), percent)
 
     same_id = usable.join(classes.drop("signature"), ["a", "b", "n_shingles"]).where("doc_id > id").select(
         F.col("id").alias("x"), F.col("doc_id").alias("y"))
-    groups = connected_components(links.unionByName(same_id))
+    groups = connected_components(links.unionByName(same_id), groups)
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
