@@ -114,6 +114,23 @@ def test_near_duplicates_equal_all_pairs(spark, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def _edited(words: list[str], name: str, places: list[int]) -> str:
+    edited = list(words)
+    for place in places:
+        edited[place] = f"{name}x{place}"
+    return " ".join(edited)
+
+
+def test_edited_copies_join_through_their_original(spark):
+    """4,000 copies with edits of their own: each is similar to the original, few to each other."""
+    base, draw = _words(5, 200), random.Random(5)
+    rows = [(4000, " ".join(base))] + [
+        (i, _edited(base, f"e{i}", draw.sample(range(200), 20))) for i in range(4000)]
+    found = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(rows, "doc_id long, text string"), words=1)
+    assert found.where("component_id = 0").count() == 4001
+
+
 def test_plans_hold_every_piece_once():
     draw = random.Random(4)
     for _ in range(200):

@@ -7,12 +7,14 @@ Two documents are linked if their sets of word shingles have a Jaccard similarit
   each starting at another value. In such an order, documents that agree on the longest prefix are
   neighbours, and a region is a run that agrees on the first four values. In a sparse region all
   documents are compared, in a crowded one those next to each other, which agree to a greater depth.
-* Neighbours whose signatures promise enough similarity are confirmed on their full sets. A first
-  pass confirms each document with its most similar direct neighbour of smaller id, which joins
-  nearly all copies. A second pass looks at more neighbours but leaves out those in one group
-  already, so that a group of thousands of copies does not compare them over and over.
-* In a crowded region a document's only partner may be no neighbour of it in any order. So a document
-  that came close to a group without joining it is compared with the whole group, in blocks.
+* Neighbours whose signatures promise enough similarity are confirmed on their full sets, each
+  document with its most similar neighbour of smaller id. That joins nearly all copies cheaply.
+* Signatures and neighbours can miss a link, so an exact search completes the groups. All shingles
+  have one order, rare ones first. Two sets that are similar enough share their first common
+  shingles within a short prefix of each, so only documents that share some there are compared.
+* Thousands of edited copies of one text share such shingles, yet may be similar to the original
+  only. So each document is first compared with the most central one that it shares shingles with,
+  and the exact search leaves out pairs that are in one group by then.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.components import connected_components
@@ -33,10 +35,13 @@ PERCENT = 80
 
 VALUES = 128
 ORDERS = 32
-NEIGHBOURS = 4  # documents before each one in an order that it is compared with
 
-#: Signatures that one task compares with as many others at once.
-_BLOCK = 1000
+#: Common shingles that two similar documents must have in their prefixes.
+COMMON = 3
+
+#: Documents whose shingles are counted to tell rare from frequent ones, and the least count that matters.
+_COUNTED_DOCUMENTS = 10_000
+_FREQUENT = 4
 
 #: How far below the threshold an estimate from 128 values may lie: four standard deviations.
 _MARGIN = 4 * (0.8 * 0.2 / VALUES) ** 0.5
@@ -72,8 +77,41 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return rows
 
 
-def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit hash (a, b) of the set, and its signature."""
+def _frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of shingles that are frequent in a sample of ``docs``, and their counts.
+
+    They only order the shingles. The exact search is right with any order, and fast with this one.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in text_bytes(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text, words).view(np.int64))], ["shingle"])
+
+    one_in = max(1, docs.count() // _COUNTED_DOCUMENTS)
+    counts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text").mapInArrow(
+        shingles, "shingle long").groupBy("shingle").count().where(F.col("count") >= _FREQUENT).toArrow()
+    hashes = counts.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], counts.column("count").to_numpy()[order]
+
+
+def prefix(own: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The first shingles of a sorted set, rare ones first.
+
+    Of two sets that reach the similarity, both prefixes hold the first ``COMMON`` common shingles.
+    """
+    length = len(own) + percent * len(own) // -100 + COMMON
+    hashes, counts = frequent
+    if not len(hashes):
+        return own[:length]
+    places = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+    return own[np.argsort(np.where(hashes[places] == own, counts[places], 0), kind="stable")[:length]]
+
+
+def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, n_shingles, a 128-bit hash (a, b) of the set, its signature and its prefix."""
+    frequent = _frequent_shingles(docs, words)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
@@ -85,36 +123,32 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                     batch.column(0), pa.array([len(own) for own in sets], pa.int64()),
                     pa.array([int(own.sum().view(np.int64)) if len(own) else None for own in sets], pa.int64()),
                     pa.array([int(mix(own).sum().view(np.int64)) if len(own) else None for own in sets], pa.int64()),
-                    pa.array([next(rows).tobytes() if len(own) else None for own in sets], pa.binary())],
-                    ["doc_id", "n_shingles", "a", "b", "signature"])
-
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, a long, b long, signature binary")
+                    pa.array([next(rows).tobytes() if len(own) else None for own in sets], pa.binary()),
+                    pa.array([prefix(own, frequent, percent).tobytes() for own in sets], pa.binary())],
+                    ["doc_id", "n_shingles", "a", "b", "signature", "prefix"])
 
+    return docs.mapInArrow(
+        sketch, "doc_id long, n_shingles long, a long, b long, signature binary, prefix binary")
 
-def _forest_neighbours(classes: DataFrame, neighbours: int) -> DataFrame:
-    """Distinct pairs (x < y) of documents up to ``neighbours`` places apart in any order.
 
-    ``classes`` has the columns id, group and signature; pairs of one group are left out.
-    """
+def _forest_neighbours(classes: DataFrame) -> DataFrame:
+    """Distinct pairs (x < y) of documents next to each other in any order."""
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, groups = batch.column(0), batch.column(1)
-            rows = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, VALUES)
+            ids = batch.column(0)
+            rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, VALUES)
             # Four values make one number, most significant first, so numbers sort like prefixes.
             numbers = rows.astype(">u2").view(">i8").astype(np.int64)
             for order in range(ORDERS):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), order, np.int32)), pa.array(numbers[:, order]),
-                     pa.array(numbers[:, (order + 1) % ORDERS]), ids, groups],
-                    ["order", "region", "deeper", "id", "group"])
+                     pa.array(numbers[:, (order + 1) % ORDERS]), ids],
+                    ["order", "region", "deeper", "id"])
 
-    placed = classes.select("id", "group", "signature").mapInArrow(
-        orders, "order int, region long, deeper long, id long, group long")
+    placed = classes.select("id", "signature").mapInArrow(
+        orders, "order int, region long, deeper long, id long")
     line = Window.partitionBy("order", "region").orderBy("deeper", "id")
-    before = F.array(*[F.lag(F.struct("id", "group"), i).over(line) for i in range(1, neighbours + 1)])
-    other_groups = F.filter(before, lambda other: other["group"] != F.col("group"))
-    return placed.withColumn("before", before).withColumn("before", other_groups).select(
-        "id", F.explode("before.id").alias("other")).select(
+    return placed.select("id", F.lag("id").over(line).alias("other")).where("id != other").select(
         F.least("id", "other").alias("x"), F.greatest("id", "other").alias("y")).distinct()
 
 
@@ -141,44 +175,69 @@ def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         "x", "y", "of_x", "of_y").mapInArrow(compare, "x long, y long, equal double")
 
 
-def _in_blocks(rows: DataFrame, contents: DataFrame, side: str) -> DataFrame:
-    """``rows`` (group, id) with their signatures and sets, about ``_BLOCK`` in a row of the result."""
-    sizes = rows.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    return rows.join(sizes, "group").join(contents, "id").groupBy(
-        "group", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
-        F.collect_list(F.struct("id", "signature", "value")).alias(side)).drop("block")
+def _shared_shingles(classes: DataFrame) -> DataFrame:
+    """Prefix shingles that several documents have: shingle, id, n_shingles, position, documents."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                ids, sizes, prefixes = whole.slice(start, 500).columns
+                prefixes = [np.frombuffer(own, np.int64) for own in prefixes.to_pylist()]
+                lengths = [len(own) for own in prefixes]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(prefixes)), pa.array(np.repeat(ids.to_numpy(), lengths)),
+                     pa.array(np.repeat(sizes.to_numpy(), lengths)),
+                     pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]))],
+                    ["shingle", "id", "n_shingles", "position"])
 
+    places = classes.select("id", "n_shingles", "prefix").mapInArrow(
+        explode, "shingle long, id long, n_shingles long, position int")
+    shared = places.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    return places.join(shared, "shingle")
 
-def _links_to_members(near: DataFrame, groups: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """A link, if any, of each document in ``near`` (group, id) to each block of that group."""
-    least = percent / 100 - _MARGIN
 
-    def unpacked(side: pa.Scalar) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        ids, rows, sets = side.values.flatten()
-        return ids.to_numpy(), np.frombuffer(b"".join(rows.to_pylist()), np.uint16).reshape(-1, VALUES), sets
+def _sharing(some: DataFrame, others: DataFrame, condition: Column, percent: int) -> DataFrame:
+    """Pairs (x, y) from two tables of prefix shingles that may reach the similarity, with ``common``.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for side, other_side in zip(*batch.columns):
-                (ids, rows, sets), (others, members, other_sets) = unpacked(side), unpacked(other_side)
-                links = []
-                for doc_id, row, own in zip(ids.tolist(), rows, sets):
-                    equal = (members == row).mean(axis=1)
-                    for place in np.argsort(-equal):
-                        if equal[place] < least:
-                            break
-                        if others[place] != doc_id and _similar(own, other_sets[int(place)], percent):
-                            links.append((doc_id, int(others[place])))
-                            break
-                if links:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids, pa.int64()) for ids in zip(*links)], ["x", "y"])
-
-    members = groups.select(F.col("component").alias("group"), F.col("node").alias("id"))
-    wanted = near.select("group").distinct()
-    return _in_blocks(near, contents, "near").join(
-        _in_blocks(members.join(wanted, "group"), contents, "members"), "group").select(
-        "near", "members").mapInArrow(compare, "x long, y long")
+    No pair that reaches it is left out: the sizes allow it, and each of the first common shingles
+    leaves enough shingles behind it for the rest of the overlap.
+    """
+    some, others = some.alias("some"), others.alias("others")
+    sizes = F.col("some.n_shingles"), F.col("others.n_shingles")
+    early = [(F.col(f"{side}.position") - F.col(f"{side}.n_shingles") - (COMMON - 1)) * (100 + percent)
+             + percent * (sizes[0] + sizes[1]) <= 0 for side in ("some", "others")]
+    needed = F.least(F.lit(COMMON), F.ceil(F.greatest(*sizes) * percent / 100))
+    return some.join(others, (F.col("some.shingle") == F.col("others.shingle")) & condition & early[0] & early[1]
+                     & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))).groupBy(
+        F.col("some.id").alias("x"), F.col("others.id").alias("y")).agg(
+        F.count("*").alias("common"), F.min(needed).alias("needed")).where("common >= needed").drop("needed")
+
+
+def _central_partners(shared: DataFrame, percent: int) -> DataFrame:
+    """Each document with the one, of the most central for its shingles, that it shares most with.
+
+    A document is central if many others have the shingles of its prefix, as the original of many
+    edited copies is.
+    """
+    central = shared.groupBy("id").agg((F.sum("documents") / F.max("n_shingles")).alias("centrality"))
+    centres = shared.join(central, "id").groupBy("shingle").agg(
+        F.max(F.struct("centrality", "id", "n_shingles", "position")).alias("centre")).select("shingle", "centre.*")
+    return _sharing(shared, centres, F.col("some.id") != F.col("others.id"), percent).groupBy("x").agg(
+        F.max_by("y", F.struct("common", "y")).alias("y"))
+
+
+def _pairs_apart(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents in different groups that may reach the similarity.
+
+    For each shingle, the members of its largest group are not compared with each other, however
+    many they are.
+    """
+    placed = shared.join(groups, F.col("id") == F.col("node"), "left").select(
+        "shingle", "id", "n_shingles", "position", F.coalesce("component", "id").alias("group"))
+    largest = placed.groupBy("shingle", "group").count().groupBy("shingle").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    rest = placed.join(largest, "shingle").where(F.col("group") != F.col("largest"))
+    once = (F.col("others.group") == F.col("some.largest")) | (F.col("some.id") < F.col("others.id"))
+    return _sharing(rest, placed, (F.col("some.group") != F.col("others.group")) & once, percent)
 
 
 def _similar(x: pa.Scalar, y: pa.Scalar, percent: int) -> bool:
@@ -216,12 +275,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
         return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = stored(_sketches(texts, words), "sketches")
+    sketches = stored(_sketches(texts, words, percent), "sketches")
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = usable.groupBy("a", "b", "n_shingles").agg(
-        F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
-    classes = stored(classes, "classes")
-    signatures_of = classes.select("id", "signature")
+    classes = stored(usable.groupBy("a", "b", "n_shingles").agg(
+        F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
+        F.first("prefix").alias("prefix")), "classes")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,28 +287,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
                 [batch.column(0), pa.array([shingle_set(text, words).tobytes() for text in text_bytes(
                     batch.column(1))], pa.binary())], ["id", "value"])
 
-    pairs = stored(_promising(_forest_neighbours(
-        classes.withColumn("group", F.col("id")), 1), signatures_of, percent), "pairs")
-    members = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
-    sets = stored(texts.join(members, "doc_id").mapInArrow(as_sets, "id long, value binary"), "sets")
-    nearest = pairs.groupBy("y").agg(F.max_by("x", F.struct("equal", "x")).alias("x"))
-    links = stored(_confirmed(nearest, sets, percent), "first-links")
-
-    groups = connected_components(links)
-    grouped = classes.join(members, F.col("id") == F.col("doc_id"), "left_semi").join(
-        groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
-    apart = stored(_promising(_forest_neighbours(grouped, NEIGHBOURS), signatures_of, percent), "apart")
-    groups = connected_components(stored(_confirmed(apart, sets, percent), "more-links"), groups)
-    of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-    apart = stored(apart.join(of("x"), "x", "left").join(of("y"), "y", "left").where(
-        F.coalesce("group_x", "x") != F.coalesce("group_y", "y")), "still-apart")
-    near = apart.select("x", "group_y").unionByName(apart.select(
-        F.col("y").alias("x"), F.col("group_x").alias("group_y"))).toDF("id", "group").dropna().distinct()
-    links = _links_to_members(near, groups, signatures_of.join(sets, "id"), percent)
-
-    same_id = usable.join(classes.drop("signature"), ["a", "b", "n_shingles"]).where("doc_id > id").select(
-        F.col("id").alias("x"), F.col("doc_id").alias("y"))
-    groups = connected_components(links.unionByName(same_id), groups)
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{name}-pairs")
+        members = stored(pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct(), f"{name}-members")
+        sets = stored(texts.join(members, "doc_id").mapInArrow(as_sets, "id long, value binary"), f"{name}-sets")
+        return stored(_confirmed(pairs, sets, percent), f"{name}-links")
+
+    nearest = _promising(_forest_neighbours(classes), classes.select("id", "signature"), percent).groupBy("y").agg(
+        F.max_by("x", F.struct("equal", "x")).alias("x"))
+    shared = stored(_shared_shingles(classes), "shared-shingles")
+    central = _central_partners(shared, percent).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+    groups = connected_components(links(nearest.select("x", "y").unionByName(central).distinct(), "first"))
+    more = links(_pairs_apart(shared, groups, percent).select("x", "y"), "more")
+
+    same_id = usable.join(classes.select("a", "b", "n_shingles", "id"), ["a", "b", "n_shingles"]).where(
+        "doc_id > id").select(F.col("id").alias("x"), F.col("doc_id").alias("y"))
+    groups = connected_components(more.unionByName(same_id), groups)
     component = F.coalesce("component", "doc_id")
     return sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
