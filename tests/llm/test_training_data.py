@@ -172,7 +172,8 @@ def test_mix_meets_its_targets(spark, empty):
 def _vectors(spark):
     draw = np.random.default_rng(6)
     rows = [(i, draw.normal(size=8).round(1).tolist()) for i in range(900)]
-    odd = [(901, None), (902, [None] + [1.0] * 7), (903, [float("nan")] * 8), (904, [1.0]), (None, [1.0] * 8)]
+    odd = [(-1, [1.0] * 3), (901, None), (902, [None] + [1.0] * 7), (903, [float("nan")] * 8), (904, [1.0]),
+           (None, [1.0] * 8)]
     return dict(rows), spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
 
 

@@ -23,9 +23,10 @@ def valid_vectors(table: DataFrame, id_col: str, vector_col: str, dimensions: in
 
 
 def dimensions_of(table: DataFrame, id_col: str, vector_col: str) -> int:
-    """Components of the vector with the smallest id; 0 without vectors."""
-    return table.where(F.size(vector_col) > 0).agg(
-        F.min_by(F.size(vector_col), id_col)).first()[0] or 0
+    """The most frequent number of components, the larger of equally frequent ones; 0 without vectors."""
+    sizes = table.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0)).groupBy(
+        F.size(vector_col).alias("size")).count()
+    return sizes.agg(F.max_by("size", F.struct("count", "size"))).first()[0] or 0
 
 
 def as_matrix(column: pa.Array) -> np.ndarray:
