@@ -131,6 +131,34 @@ def test_edited_copies_join_through_their_original(spark):
     assert found.where("component_id = 0").count() == 4001
 
 
+def test_pairs_are_found_when_signatures_promise_none(spark, monkeypatch):
+    """300 documents choose one of two words at 400 places; only 20 added ones are similar enough to another."""
+    monkeypatch.setattr(near_duplicates, "_MARGIN", -1.0)
+    draw = np.random.default_rng(6)
+    choices = draw.random((300, 400)) < 0.125
+    partners = choices[:20].copy()
+    for own in partners:
+        own[draw.choice(400, 40, replace=False)] ^= True
+    rows = [(i, " ".join(f"{'b' if choice else 'a'}{place}" for place, choice in enumerate(own)))
+            for i, own in enumerate(np.concatenate([choices, partners]).tolist())]
+    found = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(rows, "doc_id long, text string"), words=1)
+    assert {(row["doc_id"], row["component_id"]) for row in found.where("not kept").collect()} == {
+        (300 + i, i) for i in range(20)}
+
+
+def test_prefixes_of_similar_sets_share_shingles():
+    draw = np.random.default_rng(7)
+    for size in [*range(1, 40), 500]:
+        both = np.unique(draw.integers(0, 1 << 63, size, np.uint64))
+        apart = np.unique(draw.integers(0, 1 << 63, size // 4, np.uint64))  # similarity 0.8 or just above
+        cut = draw.integers(0, len(apart) + 1)
+        x, y = (np.sort(np.append(both, own)) for own in (apart[:cut], apart[cut:]))
+        frequent = np.sort(draw.choice(both, size // 2, replace=False)), draw.integers(2, 9, size // 2)
+        shared = np.intersect1d(*(near_duplicates.prefix(own, frequent, 80) for own in (x, y)))
+        assert len(shared) >= min(near_duplicates.COMMON, size)
+
+
 def test_plans_hold_every_piece_once():
     draw = random.Random(4)
     for _ in range(200):
