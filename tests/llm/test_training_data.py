@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from threadlens.llm import (exact_search, mixing, near_duplicates, packing, quality,
                             repeated_lines, repeated_passages, token_files, toxicity, tree_search)
-from threadlens.llm.words import default_tokenizer_path
+from threadlens.llm.words import WordTokenizer, default_tokenizer_path
 from threadlens.session import work_dir
 
 SCHEMA = "doc_id long, text string, source string, size string, start string"
@@ -68,6 +68,18 @@ def test_token_files_hold_the_tokenizer_ids(spark, docs, empty):
         assert token_files.token_digests(spark, path).count() == len(texts)
 
 
+def test_remembered_words_have_the_tokenizer_ids():
+    with open(default_tokenizer_path(), encoding="utf-8") as file:
+        own = WordTokenizer(file.read())
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    pick = random.Random(1)
+    for _ in range(20_000):
+        text = "".join(pick.choices(["İ", ".", ",", " ", "a", "B", "Σ", "é", "e\u0301", "\u0958", "9", "'s", "\n"],
+                                    k=pick.randint(0, 8)))
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(
+            text, add_special_tokens=False).ids, text
+
+
 def test_repeated_lines_stay_in_the_first_document(docs, empty):
     found = {row["doc_id"]: row for row in repeated_lines.drop_repeated_lines(docs).collect()}
     assert found[1]["n_dropped"] == 0 and found[2]["n_dropped"] == 1

@@ -68,6 +68,14 @@ def _lower(word: str) -> str:
     return word.lower() if word.isalpha() and "Σ" not in word else word
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether the last character is still a letter once it is normalized and in lower case.
+
+    Some letters, such as İ, become two characters of which the last is a mark.
+    """
+    return unicodedata.normalize("NFC", word[-1:].lower())[-1:].isalpha()
+
+
 class WordTokenizer:
     """Token ids of whole texts, for tokenizers that drop white space and case.
 
@@ -86,7 +94,7 @@ class WordTokenizer:
         self._remembered_stem = functools.lru_cache(_REMEMBERED_STEMS)(self._stem)
 
     def _word(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        if word[-1:] in (".", ",") and _ends_in_letter(word[:-1]):
             return self._remembered_stem(_lower(word[:-1])) + self._remembered_stem(word[-1])
         return self._remembered_stem(_lower(word)) if len(word) <= _REMEMBERED_LENGTH else self._stem(word)
 
