@@ -82,7 +82,12 @@ class PieceTokenizer:
         return encoded
 
     def _check(self, words: list[str]) -> None:
-        """Compare the ids of new words with the library's, which count where the two differ."""
+        """Compare the ids of new words with the library's, which count where the two differ.
+
+        The library puts a space before a text, so a word goes there without its first one. A lone
+        space would leave nothing.
+        """
+        words = [word for word in words if word != SPACE]
         for word, ids in zip(words, self.library.encode([word[1:] for word in words], num_threads=1)):
             expected = array("I", ids).tobytes()
             if self._known[word] != expected:
@@ -141,7 +146,9 @@ class PieceTokenizer:
         return [symbol for symbol in symbols if symbol]
 
 
-_tokenizer = functools.lru_cache(2)(PieceTokenizer)
+@functools.lru_cache(2)
+def _tokenizer(model: bytes) -> PieceTokenizer:
+    return PieceTokenizer(model)
 
 
 def default_model_path() -> str:
