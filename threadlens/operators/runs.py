@@ -62,33 +62,45 @@ def assign_runs(comments: DataFrame, runs: DataFrame) -> DataFrame:
         .drop("_hour")
 
 
-def run_counts(comments: DataFrame, runs: DataFrame, stop_words: StopList | Sequence[str],
-               lexicon: DataFrame | None = None, cap: bool = True,
-               clean_text: bool = False, run_cols: Sequence[str] = ()) -> DataFrame:
-    """Top words (or nouns, with a ``lexicon``) of every run.
+def run_comments(comments: DataFrame, runs: DataFrame, cap: bool = True, clean_text: bool = False) -> DataFrame:
+    """The comments that each run counts, with the run's columns.
 
     ``comments`` are current versions: ``id``, ``community`` (lower-case),
     ``created_utc`` and ``body``. Runs need ``max_comments`` when ``cap`` is
-    set and always ``top_k``. The cap counts tombstoned comments too, as the
-    collector lands them; ``clean_text`` deletes line feeds and the
-    zero-width-space entity as the collector does. Returns ``run_cols``,
-    ``word``, ``count`` and ``rank``.
+    set. The cap counts tombstoned comments too, as the collector lands them;
+    ``clean_text`` deletes line feeds and the zero-width-space entity as the
+    collector does.
     """
-    keep = [RUN_KEY, *run_cols, "top_k"]
-    # The largest cap and k over all runs: literal bounds that let Spark limit
-    # each run's rows per task before the shuffle.
-    limits = runs.agg(F.max("top_k").alias("k"),
-                      *([F.max("max_comments").alias("cap")] if cap else [])).first()
     pairs = assign_runs(comments, runs)
     if cap:
-        pairs = newest_per_group(pairs, "max_comments", by=[RUN_KEY], bound=limits.cap or 0)
+        # The largest cap over all runs: a literal bound that lets Spark limit each run's rows
+        # per task before the shuffle.
+        largest = runs.agg(F.max("max_comments")).first()[0]
+        pairs = newest_per_group(pairs, "max_comments", by=[RUN_KEY], bound=largest or 0)
     if clean_text:
         pairs = pairs.withColumn("body", sanitize("body"))
-    alive = drop_tombstones(pairs)
+    return drop_tombstones(pairs)
+
+
+def run_word_counts(alive: DataFrame, stop_words: StopList | Sequence[str], lexicon: DataFrame | None = None,
+                    run_cols: Sequence[str] = ()) -> DataFrame:
+    """Words (or nouns, with a ``lexicon``) of each run's comments with their counts."""
+    keep = [RUN_KEY, *run_cols, "top_k"]
     if lexicon is None:
         occurrences = word_occurrences(alive, stop_words, "body", keep)
     else:
         occurrences = noun_occurrences(alive, stop_words, lexicon, "body", keep)
-    counts = count_words(occurrences, keep)
-    return (top_k(counts, "top_k", [RUN_KEY], bound=limits.k or 0)
+    return count_words(occurrences, keep)
+
+
+def run_counts(comments: DataFrame, runs: DataFrame, stop_words: StopList | Sequence[str],
+               lexicon: DataFrame | None = None, cap: bool = True,
+               clean_text: bool = False, run_cols: Sequence[str] = ()) -> DataFrame:
+    """Top words (or nouns, with a ``lexicon``) of every run: ``run_cols``, ``word``, ``count``, ``rank``.
+
+    Runs need ``top_k``; see ``run_comments`` for the rest.
+    """
+    counts = run_word_counts(run_comments(comments, runs, cap, clean_text), stop_words, lexicon, run_cols)
+    longest = runs.agg(F.max("top_k")).first()[0]
+    return (top_k(counts, "top_k", [RUN_KEY], bound=longest or 0)
             .select(*run_cols, "word", "count", "rank"))
