@@ -124,3 +124,41 @@ def test_arrival_lag_counts_comments_however_late(spark, tmp_path):
     lag = jobs.arrival_lag(spark, str(src), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
     first = min(lag.collect(), key=lambda row: row["day"])
     assert (first["rows"], first["late_rows"], first["max_lag_seconds"]) == (2, 1, 30 * 86400.0)
+
+
+def test_live_noun_counts_take_back_earlier_versions(spark, tmp_path):
+    """Comments made up for the test: (arrival minute, id, community, creation minute, body)."""
+    deliveries = [
+        (1, "a", "GlobalAffairs", 0, "cat dog"), (2, "b", "globalaffairs", 0, "cat cat"), (2, "b", "globalaffairs", 0, "cat cat"),
+        (3, "c", "other", 5, None), (70, "a", "globalaffairs", 0, "dog owl"), (71, "b", "Other", 65, "cat"),
+        (72, "c", "other", 5, "dog"), (90, "c", "other", 5, "[deleted]"), (95, "d", "other", 65, "[removed]"),
+        (2000, "e", "other", 3, "owl"), (80, "a", "globalaffairs", 0, "fox"), (4, "d", "other", 65, "late stale cat"),
+    ]
+    lexicon = spark.createDataFrame([("late", "RB"), ("stale", "JJ")], "word string, tag string")
+    expected = [("globalaffairs", 0, "fox", 1), ("other", 0, "owl", 1), ("other", 1, "cat", 1)]
+
+    def arrive(folder, name, rows):
+        pq.write_table(pa.Table.from_pylist([
+            {"community": community, "created_utc": (DAY0 + dt.timedelta(minutes=m)).timestamp(), "id": i,
+             "link_id": "t3_x", "body": body, "score": 1, "received_at": DAY0 + dt.timedelta(minutes=at)}
+            for at, i, community, m, body in rows], schema=FEED_SCHEMA), f"{folder}/{name}.parquet")
+
+    def found(counts):
+        return sorted((r.community, int((r.hour_start.replace(tzinfo=UTC) - DAY0).total_seconds() // 3600), r.word, r["count"])
+                      for r in counts.collect())
+
+    for cut in (1, 5, 12):
+        source, table, checkpoint = tmp_path / f"feed{cut}", str(tmp_path / f"table{cut}"), str(tmp_path / f"state{cut}")
+        source.mkdir()
+        for start in range(0, len(deliveries), cut):
+            arrive(source, f"part{start:02}", deliveries[start:start + cut])
+            if cut == 5:  # each call goes on where the one before it stopped
+                jobs.live_noun_counts(spark, str(source), [], lexicon, table, checkpoint, fold_every=2)
+        assert found(jobs.live_noun_counts(spark, str(source), [], lexicon, table, checkpoint,
+                                           files_per_trigger=4, fold_every=2)) == expected
+        # The last batch is replayed if the stream stops before it is committed.
+        last = max((tmp_path / f"state{cut}" / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+        last.unlink()
+        (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+        assert found(jobs.live_noun_counts(spark, str(source), [], lexicon, table, checkpoint, fold_every=2)) == expected
+        assert found(jobs.current_noun_counts(spark, table)) == expected

@@ -5,19 +5,21 @@ resumes where the last run stopped and processes only new files.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from threadlens.functions.text import TOMBSTONES, is_blank, lower_ascii
 from threadlens.functions.time import epoch_seconds, hour_label, hour_start, utc_day
 from threadlens.operators.collector import LANDING_FIELDS, sanitize_fields, stringify
-from threadlens.operators.feed import latest_versions
+from threadlens.operators.feed import drop_tombstones, latest_versions
 from threadlens.operators.ranking import top_k
 from threadlens.operators.stopwords import StopList
-from threadlens.operators.words import count_words, word_occurrences
+from threadlens.operators.words import count_words, noun_occurrences, word_occurrences
 from threadlens.sources import landing, publish
 from threadlens.sources.tables import bounded_broadcast
 from threadlens.streaming.feed import (append_to_parquet, hourly_counts,
@@ -99,10 +101,11 @@ def _stored(spark: SparkSession, path: str, ddl: str, upto: int | None = None) -
     """
     columns = spark.createDataFrame([], ddl).columns
     base = publish.read_if_written(spark, f"{path}/base", f"{ddl}, v int")
+    whole = publish.read_if_written(spark, f"{path}/folded", "v int")
     deltas = publish.read_if_written(spark, f"{path}/deltas", f"{ddl}, batch int")
-    if base is not None and upto is not None:
-        base = base.where(F.col("v") < upto)
-    last = base.agg(F.max("v")).first()[0] if base is not None else None
+    if whole is not None and upto is not None:
+        whole = whole.where(F.col("v") < upto)
+    last = whole.agg(F.max("v")).first()[0] if whole is not None else None
     parts = [] if last is None else [base.where(F.col("v") == last).select(*columns)]
     if deltas is not None:
         newer = deltas.where(F.col("batch") > (-1 if last is None else last))
@@ -115,7 +118,8 @@ def _store(rows: DataFrame, batch_id: int, path: str, ddl: str, merge: Callable[
     """Write a batch as partition ``batch=<id>`` of the deltas; a replayed batch rewrites its own.
 
     Every ``fold_every`` batches, ``merge`` folds base and deltas into a new base version. What it
-    reads stays in place, so a fold that is interrupted loses nothing: its batch is replayed.
+    reads stays in place, so a fold that is interrupted loses nothing: its batch is replayed. A
+    version counts once it is listed in ``folded``, which happens after all of it is written.
     """
     (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{path}/deltas"))
@@ -123,6 +127,7 @@ def _store(rows: DataFrame, batch_id: int, path: str, ddl: str, merge: Callable[
         stored = _stored(rows.sparkSession, path, ddl, upto=batch_id)
         if stored is not None:
             merge(stored).write.mode("overwrite").parquet(f"{path}/base/v={batch_id}")
+            rows.sparkSession.range(1).select(F.lit(batch_id).alias("v")).write.mode("append").parquet(f"{path}/folded")
 
 
 def merge_latest(batch: DataFrame, batch_id: int, table_path: str, fold_every: int = 16) -> None:
@@ -203,6 +208,63 @@ def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoin
         F.max("max_lag_seconds").alias("max_lag_seconds"))
 
 
+VERSION_DDL = "community string, created_utc double, body string, received_at timestamp"
+
+
+def _version_changes(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a comment's new deliveries change: its earlier version with sign -1, the latest with 1.
+
+    The state holds the latest version so far. Deliveries that are not later change nothing.
+    """
+    before = state.get if state.exists else None
+    latest = before
+    for rows in deliveries:
+        row = rows.loc[rows["received_at"].idxmax(), ["community", "created_utc", "body", "received_at"]]
+        if latest is None or row["received_at"] > pd.Timestamp(latest[3], tz=row["received_at"].tz):
+            body = "" if pd.isna(row["body"]) else row["body"]  # neither has nouns
+            latest = (row["community"], float(row["created_utc"]), body, row["received_at"])
+    if latest is not before:
+        state.update(latest)
+        signed = [(*version[:3], sign) for version, sign in ((before, -1), (latest, 1)) if version is not None]
+        yield pd.DataFrame(signed, columns=["community", "created_utc", "body", "sign"])
+
+
+def _net_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("community", "hour_start", "word").agg(F.sum("count").alias("count")).where("count != 0")
+
+
+def live_noun_counts(spark: SparkSession, source_path: str, stop_words: StopList | Sequence[str],
+                     lexicon: DataFrame, table_path: str, checkpoint_path: str,
+                     files_per_trigger: int = 1, fold_every: int = 16) -> DataFrame:
+    """Nouns per community and hour of the latest version of each comment, as versions stream in.
+
+    A later version takes back the nouns of the one before it, also from another hour or community.
+    The stream's state remembers the latest version of each comment, so a batch costs what it holds
+    and no delivery is too late. Each batch writes the changes that it makes as a partition of its
+    own; a replayed batch rewrites the same changes. ``current_noun_counts`` adds them up at any time.
+    """
+    stream = read_feed_stream(spark, source_path, files_per_trigger).where("id is not null").select(
+        "id", lower_ascii("community").alias("community"), "created_utc", "body", "received_at")
+    changes = stream.groupBy("id").applyInPandasWithState(
+        _version_changes, "community string, created_utc double, body string, sign bigint", VERSION_DDL,
+        "append", "NoTimeout")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        alive = drop_tombstones(batch).withColumn("hour_start", hour_start("created_utc"))
+        nouns = noun_occurrences(alive, stop_words, lexicon, "body", ["community", "hour_start", "sign"])
+        _store(_net_counts(nouns.withColumnRenamed("sign", "count")), batch_id, table_path, HOURLY_COUNTS_DDL,
+               _net_counts, fold_every)
+
+    run_available(changes.writeStream.outputMode("append").foreachBatch(count), checkpoint_path)
+    return current_noun_counts(spark, table_path)
+
+
+def current_noun_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The counts that ``live_noun_counts`` has stored so far."""
+    stored = _stored(spark, table_path, HOURLY_COUNTS_DDL)
+    return spark.createDataFrame([], HOURLY_COUNTS_DDL) if stored is None else _net_counts(stored)
+
+
 def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy("community", "word").agg(F.sum("count").alias("count"))
 
