@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.session import work_dir
+from threadlens.llm.workspace import Workspace
 
 
 def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -18,13 +18,7 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
     the one which that neighbour joined. This leaves a fraction of the labels, until no links are
     left. Each step is a written table, so none is computed twice.
     """
-    spark = links.sparkSession
-    root = work_dir(spark, "components")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{root}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
-
+    stored = Workspace(links.sparkSession, "components").store
     if known is not None:
         links = _relabelled(links, known)
     links = stored(links.select("x", "y").where("x != y").distinct(), "links-0")

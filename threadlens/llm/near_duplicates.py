@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.components import connected_components
 from threadlens.llm.words import hash_words, mix, split_words, text_bytes
-from threadlens.session import work_dir
+from threadlens.llm.workspace import Workspace
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -240,18 +240,26 @@ def _pairs_apart(shared: DataFrame, groups: DataFrame, percent: int) -> DataFram
     return _sharing(rest, placed, (F.col("some.group") != F.col("others.group")) & once, percent)
 
 
-def _similar(x: pa.Scalar, y: pa.Scalar, percent: int) -> bool:
-    """Whether two sets, stored as sorted hashes, reach the similarity."""
-    x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-    both = len(np.intersect1d(x, y, assume_unique=True))
-    return 100 * both >= percent * (len(x) + len(y) - both)
+def _similar(x: np.ndarray, y: np.ndarray, sizes: tuple[int, int], percent: int) -> bool:
+    """Whether two sets of these sizes reach the similarity, given sorted values of their members.
+
+    Members may share a value. Then the sets may overlap less than their values do, never more.
+    """
+    x, in_x = np.unique(x, return_counts=True)
+    y, in_y = np.unique(y, return_counts=True)
+    _, at_x, at_y = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    both = int(np.minimum(in_x[at_x], in_y[at_y]).sum())
+    return 100 * both >= percent * (sum(sizes) - both)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full sets are similar enough."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, dtype: type = np.uint64) -> DataFrame:
+    """Pairs whose sets, stored as sorted values of ``dtype``, are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = [_similar(x, y, percent) for x, y in zip(batch.column(2), batch.column(3))]
+            linked = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = np.frombuffer(x.as_buffer(), dtype), np.frombuffer(y.as_buffer(), dtype)
+                linked.append(_similar(x, y, (len(x), len(y)), percent))
             yield batch.select(["x", "y"]).filter(pa.array(linked, pa.bool_()))
 
     return _with_both(pairs.select("x", "y"), sets).select("x", "y", "of_x", "of_y").mapInArrow(
@@ -267,44 +275,51 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     linked with nothing either and are kept. Rows that share an id count as one document: what is
     linked with one of them is linked with all.
     """
-    spark = docs.sparkSession
-    root = work_dir(spark, "near-duplicates")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{root}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
-
+    workspace = Workspace(docs.sparkSession, "near-duplicates")
+    stored = workspace.store
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = stored(_sketches(texts, words, percent), "sketches")
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = stored(usable.groupBy("a", "b", "n_shingles").agg(
         F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
         F.first("prefix").alias("prefix")), "classes")
+    sizes = stored(sketches.select("doc_id", "n_shingles", "a", "b"), "sizes")
+    workspace.discard("sketches")
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sets = [shingle_set(text, words) for text in text_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingle_set(text, words).tobytes() for text in text_bytes(
-                    batch.column(1))], pa.binary())], ["id", "value"])
+                [batch.column(0), pa.array([own.tobytes() for own in sets], pa.binary()),
+                 pa.array([np.sort(own.astype(np.uint16)).tobytes() for own in sets], pa.binary())],
+                ["id", "value", "short"])
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}-pairs")
         members = stored(pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct(), f"{name}-members")
-        sets = stored(texts.join(members, "doc_id").mapInArrow(as_sets, "id long, value binary"), f"{name}-sets")
-        return stored(_confirmed(pairs, sets, percent), f"{name}-links")
+        sets = stored(texts.join(members, "doc_id").mapInArrow(
+            as_sets, "id long, value binary, short binary"), f"{name}-sets")
+        # A quarter of each hash is enough to rule out most pairs, and is cheaper to bring together.
+        likely = stored(_confirmed(pairs, sets.select("id", F.col("short").alias("value")), percent, np.uint16),
+                        f"{name}-likely")
+        found = stored(_confirmed(likely, sets.select("id", "value"), percent), f"{name}-links")
+        workspace.discard(*(f"{name}-{step}" for step in ("pairs", "members", "sets", "likely")))
+        return found
 
     nearest = _promising(_forest_neighbours(classes), classes.select("id", "signature"), percent).groupBy("y").agg(
         F.max_by("x", F.struct("equal", "x")).alias("x"))
     shared = stored(_shared_shingles(classes), "shared-shingles")
     central = _central_partners(shared, percent).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
     groups = connected_components(links(nearest.select("x", "y").unionByName(central).distinct(), "first"))
+    class_ids = stored(classes.select("a", "b", "n_shingles", "id"), "class-ids")
+    workspace.discard("classes")
     more = links(_pairs_apart(shared, groups, percent).select("x", "y"), "more")
 
-    same_id = usable.join(classes.select("a", "b", "n_shingles", "id"), ["a", "b", "n_shingles"]).where(
+    same_id = sizes.where("doc_id is not null").join(class_ids, ["a", "b", "n_shingles"]).where(
         "doc_id > id").select(F.col("id").alias("x"), F.col("doc_id").alias("y"))
     groups = connected_components(more.unionByName(same_id), groups)
     component = F.coalesce("component", "doc_id")
-    return sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+    return sizes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
