@@ -55,7 +55,7 @@ def test_collocations_equal_brute_force(spark, threshold, parts):
 
 
 def test_phrases_are_counted_alike_with_shared_places_and_short_pages(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "_place", lambda hashes: (hashes % 5).astype("int32"))
+    monkeypatch.setattr(collocations, "_place", lambda hashes: (hashes % 5).astype("int32") * 300_000)
     rows = _rows()
     docs = spark.createDataFrame(rows, SCHEMA)
     found = collocations.collocations(docs, 10, phrases=200)

@@ -6,16 +6,16 @@ phrases that it consists of but for one word, at its start and at its end, have
 enough, wherever in the cycle that is, and until it has seen each shard once. So phrases of several
 lengths are counted in one scan, and few that turn out to be rare.
 
-Tasks learn which phrases have been seen often enough from a table of fixed size, in which a phrase
-has the place that its hash gives. Two phrases may share a place; then more phrases are counted than
-need be, but each still for a full cycle. So all counts are exact.
+Most phrases are rare, so the cycle counts in a table of fixed size, in which a phrase has the place
+that its hash gives. Phrases may share a place. Then it shows more than each of them has, never less,
+so no frequent phrase is missed. A last scan counts the phrases at frequent places by their words.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +33,20 @@ THRESHOLD = 100
 PHRASES = 2000
 SHARDS = 4
 
-#: Places in the table of frequent phrases: 16 MB, whatever the size of the corpus.
+#: Places in the table of counts. Tasks get a byte for each: 16 MB, whatever the size of the corpus.
+#: With far more phrases than places, more rare ones are left for the last scan.
 _PLACE_BITS = 24
 
+#: The table is added up in this many parts.
+_PARTS = 32
+
 #: Text that is encoded at a time, in bytes; longer only if no phrase ends before.
-_PAGE_BYTES = 8_000_000
+_PAGE_BYTES = 2_000_000
 
 #: Characters that no phrase crosses, all written as a full stop.
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b".........")
 
-_PAGE = "lang string, words array<string>, hashes binary, codes binary, shard int"
-_COUNTS = "lang string, phrase string, length int, count long, place int"
+_PAGE = "lang string, words array<string>, hashes binary, codes binary, n long, shard int"
 
 
 def _pages(text: bytes) -> Iterator[bytes]:
@@ -72,11 +75,12 @@ def _encoded(docs: DataFrame, shards: int) -> DataFrame:
                     coded = pa.array([b".", *page.replace(b".", b" . ").split()], pa.binary()).dictionary_encode()
                     words = coded.dictionary
                     listed = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string()))
+                    codes = coded.indices.to_numpy().astype(np.int32)
                     hashes = mix(hash_words(words.to_pylist()) + hash_words([lang.encode()]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang]), listed, pa.array([hashes.tobytes()], pa.binary()),
-                         pa.array([coded.indices.to_numpy().astype(np.int32).tobytes()], pa.binary()),
-                         pa.array([number % shards], pa.int32())], ["lang", "words", "hashes", "codes", "shard"])
+                         pa.array([codes.tobytes()], pa.binary()), pa.array([np.count_nonzero(codes)]),
+                         pa.array([number % shards], pa.int32())], ["lang", "words", "hashes", "codes", "n", "shard"])
                     number += 1
 
     return docs.mapInArrow(encode, _PAGE)
@@ -86,65 +90,92 @@ def _place(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _PLACE_BITS)).astype(np.int32)
 
 
-def _count_page(words: pa.Array, hashes: np.ndarray, codes: np.ndarray, since: np.ndarray, step: int,
-                shards: int, longest: int) -> Iterator[list[pa.Array]]:
-    """Phrase, length, count and place of the phrases in a page that are counted in this step.
+def _known_phrases(hashes: np.ndarray, codes: np.ndarray, since: np.ndarray, longest: int
+                   ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: the length, the positions of phrases to count, their places, and since when.
 
-    ``since`` has for each place the step from which its phrases are part of longer ones, or 0.
+    ``since`` has for each place the step from which its phrases are part of longer ones, or 0. Words
+    count from step 0, longer phrases from when both phrases that are one word shorter are frequent.
     """
-    if step < shards:
-        counts = np.bincount(codes, minlength=len(words))
-        met = np.flatnonzero(counts[1:]) + 1
-        yield [words.take(pa.array(met)), pa.array(np.ones(len(met), np.int32)), pa.array(counts[met].astype(np.int64)),
-               pa.array(_place(hashes[met]))]
-    own = since[_place(hashes)]
-    own[0] = 0
-    known, hashed = own[codes], hashes[codes]  # of the phrase that starts at each position
-    for length in range(2, longest + 1):
-        # Positions where both phrases that are one word shorter are frequent.
+    at = np.flatnonzero(codes)
+    hashed, entered = hashes[codes], np.zeros(len(at), np.uint8)
+    for length in range(1, longest + 1):
+        places = _place(hashed[at])
+        yield length, at, places, entered
+        known = np.zeros(len(codes), np.uint8)
+        known[at] = since[places]
         at = np.flatnonzero((known[:-1] > 0) & (known[1:] > 0))
-        active = at[step - np.maximum(known[at], known[at + 1]).astype(np.int32) < shards]
-        longer = np.zeros(len(codes), np.uint64)
-        longer[at] = mix(hashed[at] + hashes[codes[at + length - 1]])
-        if len(active):
-            keys = [f"word{i}" for i in range(length)]
-            counted = pa.table([codes[active + i] for i in range(length)] + [_place(longer[active])],
-                               names=[*keys, "place"]).group_by(keys, use_threads=False).aggregate(
-                [("place", "count"), ("place", "min")])
-            phrase = pc.binary_join_element_wise(*[words.take(counted.column(key).combine_chunks()) for key in keys], " ")
-            yield [phrase, pa.array(np.full(len(phrase), length, np.int32)),
-                   counted.column("place_count").combine_chunks(), counted.column("place_min").combine_chunks()]
-        known, hashed = np.zeros(len(codes), np.uint8), longer
-        known[at] = since[_place(longer[at])]
-
-
-def _scan(pages: DataFrame, since: np.ndarray, step: int, shards: int, longest: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, words, hashes, codes in zip(*batch.columns):
-                for columns in _count_page(words.values, np.frombuffer(hashes.as_buffer(), np.uint64),
-                                           np.frombuffer(codes.as_buffer(), np.int32), since, step, shards, longest):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(columns[0])), *columns], ["lang", "phrase", "length", "count", "place"])
+        entered = np.maximum(known[at], known[at + 1])
+        hashed[at] = mix(hashed[at] + hashes[codes[at + length]])
+
 
-    return pages.select("lang", "words", "hashes", "codes").mapInArrow(count, _COUNTS)
+def _read(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.Array, np.ndarray, np.ndarray]]:
+    for lang, words, hashes, codes in zip(*batch.columns):
+        yield lang, words.values, np.frombuffer(hashes.as_buffer(), np.uint64), np.frombuffer(codes.as_buffer(), np.int32)
 
 
-def _summed(counts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, counts).groupBy("lang", "phrase", "length").agg(
-        F.sum("count").alias("count"), F.min("place").alias("place"))
+def _tallied(pages: DataFrame, table: DataFrame | None, since: np.ndarray, step: int, shards: int, longest: int,
+             threshold: int) -> DataFrame:
+    """The table of counts after one more scan: part, counts, and frequent, a bit for each place."""
+    sent, size = zlib.compress(since.tobytes(), 1), (1 << _PLACE_BITS) // _PARTS  # mostly zeros
+    count_type = np.min_scalar_type(2 * threshold)  # counts stop at the threshold
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zlib.decompress(sent), np.uint8)
+        seen = np.zeros(len(since), count_type)
+        for batch in batches:
+            for _, _, hashes, codes in _read(batch):
+                for _, _, places, entered in _known_phrases(hashes, codes, since, longest):
+                    places, counts = np.unique(places[step - entered.astype(np.int32) < shards], return_counts=True)
+                    more = seen[places] + np.minimum(counts, threshold).astype(count_type)
+                    seen[places] = np.minimum(more, threshold)
+        for part, own in enumerate(seen.reshape(_PARTS, size)):
+            places = np.flatnonzero(own).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([places.tobytes()], pa.binary()),
+                 pa.array([own[places].tobytes()], pa.binary())], ["part", "places", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, places, counts in zip(*batch.columns):
+                own = tables.setdefault(part.as_py(), np.zeros(size, count_type))
+                at = np.frombuffer(places.as_buffer(), np.int32) if places.is_valid else slice(None)
+                own[at] += np.frombuffer(counts.as_buffer(), count_type)
+                np.minimum(own, threshold, out=own)
+        for part, own in tables.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([own.tobytes()], pa.binary()),
+                 pa.array([np.packbits(own >= threshold).tobytes()], pa.binary())], ["part", "counts", "frequent"])
+
+    added = pages.select("lang", "words", "hashes", "codes").mapInArrow(scan, "part int, places binary, counts binary")
+    if table is not None:
+        added = added.unionByName(table.select("part", F.lit(None).cast("binary").alias("places"), "counts"))
+    return added.repartition(_PARTS, "part").mapInArrow(add_up, "part int, counts binary, frequent binary")
+
+
+def _counted(pages: DataFrame, since: np.ndarray, longest: int) -> DataFrame:
+    """Counts by words of all phrases at frequent places: lang, phrase, length, count, for each page."""
+    sent = zlib.compress(since.tobytes(), 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zlib.decompress(sent), np.uint8)
+        for batch in batches:
+            for lang, words, hashes, codes in _read(batch):
+                for length, at, places, _ in _known_phrases(hashes, codes, since, longest):
+                    if length < longest:  # the longest ones have no place in the table
+                        at = at[since[places] > 0]
+                    keys = [f"word{i}" for i in range(length)]
+                    counts = pa.table([codes[at + i] for i in range(length)], names=keys).group_by(
+                        keys, use_threads=False).aggregate([([], "count_all")])
+                    phrases = pc.binary_join_element_wise(
+                        *[words.take(counts.column(key).combine_chunks()) for key in keys], " ")
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(lang, len(phrases)), phrases, pa.array(np.full(len(phrases), length, np.int32)),
+                         counts.column("count_all").combine_chunks()], ["lang", "phrase", "length", "count"])
 
-def _places(phrases: DataFrame) -> np.ndarray:
-    """The places of ``phrases``, collected as bitmaps: 2 MB at most."""
-    found = np.zeros(1 << _PLACE_BITS, bool)
-    place = F.col("place") + 1
-    bitmaps = phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    for bucket, bits in bitmaps:
-        bits = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
-        found[(bucket - 1) * len(bits):bucket * len(bits)] = bits
-    return found
+    return pages.select("lang", "words", "hashes", "codes").mapInArrow(
+        count, "lang string, phrase string, length int, count long")
 
 
 def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, longest: int = LONGEST, shards: int = SHARDS,
@@ -159,17 +190,21 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, longest: int =
     pages = stored.store(_encoded(docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")),
         shards), "pages", partition_by=["shard"])
-    since, counts = np.zeros(1 << _PLACE_BITS, np.uint8), []
+    since, table, step = np.zeros(1 << _PLACE_BITS, np.uint8), None, 0
     # Until no phrase has become frequent for a full cycle.
-    while len(counts) < shards or len(counts) - int(since.max()) < shards:
-        step = len(counts)
-        scanned = _scan(pages.where(F.col("shard") == step % shards), since, step, shards, longest)
-        counts.append(stored.store(_summed([scanned]), f"counts-{step}"))
-        frequent = _summed(counts[-shards:]).where((F.col("count") >= threshold) & (F.col("length") < longest))
-        since[_places(frequent) & (since == 0)] = step + 1
-    words = reduce(DataFrame.unionByName, counts[:shards]).where("length = 1")
-    frequent = stored.store(_summed(counts).where(F.col("count") >= threshold).drop("place"), "frequent")
-    return frequent, words.groupBy("lang").agg(F.sum("count").alias("n"))
+    while step < shards or step - int(since.max()) < shards:
+        table = stored.store(_tallied(pages.where(F.col("shard") == step % shards), table, since, step, shards,
+                                      longest - 1, threshold), f"table-{step}")
+        frequent = np.zeros((_PARTS, len(since) // _PARTS // 8), np.uint8)
+        for part, bits in table.select("part", "frequent").collect():  # 2 MB
+            frequent[part] = np.frombuffer(bits, np.uint8)
+        if step:
+            stored.discard(f"table-{step - 1}")
+        step += 1
+        since[np.unpackbits(frequent).astype(bool) & (since == 0)] = step
+    counts = _counted(pages, since, longest).groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count"))
+    return (stored.store(counts.where(F.col("count") >= threshold), "frequent"),
+            pages.groupBy("lang").agg(F.sum("n").alias("n")))
 
 
 def collocations(docs: DataFrame, threshold: int = THRESHOLD, longest: int = LONGEST, phrases: int = PHRASES,

@@ -29,11 +29,11 @@ SPACE = "▁"  # how pieces write a space
 
 #: A worker forgets the words it has met once it remembers this many, except those longer than
 #: ``_LONG``, which it never remembers.
-_REMEMBERED = 600_000
+_REMEMBERED = 200_000
 _LONG = 64
 
 #: Characters of text that a worker encodes at a time, one whole text at least.
-_AT_ONCE = 2_000_000
+_AT_ONCE = 1_000_000
 
 
 class PieceTokenizer:
