@@ -34,10 +34,11 @@ def test_texts_come_back(spark, tokenizer):
     found = pieces.decode_pieces(pieces.encode_pieces(docs, path), path).orderBy("doc_id").collect()
     assert [row.text for row in found] == [text or "" for text in texts]
     assert [row.ids for row in found] == [tokenizer.library.encode(text or "") for text in texts]
+    assert pieces.encode_pieces(docs, path, decode=True).orderBy("doc_id").collect() == found
     assert pieces.encode_pieces(docs.limit(0), path).count() == 0
 
 
 def test_portions_keep_long_rows_whole():
     batch = pieces.pa.RecordBatch.from_pydict({"text": ["aaaa", None, "bb", "c" * 20, "", "d"]})
     parts = [part.column("text").to_pylist() for part in pieces._portions(batch, "text", 6)]
-    assert parts == [["aaaa", None, "bb"], ["c" * 20, ""], ["d"]] or sum(parts, []) == batch.column("text").to_pylist()
+    assert parts == [["aaaa", None, "bb"], ["c" * 20], ["", "d"]]

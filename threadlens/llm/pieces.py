@@ -29,7 +29,7 @@ SPACE = "▁"  # how pieces write a space
 
 #: A worker forgets the words it has met once it remembers this many, except those longer than
 #: ``_LONG``, which it never remembers.
-_REMEMBERED = 200_000
+_REMEMBERED = 600_000
 _LONG = 64
 
 #: Characters of text that a worker encodes at a time, one whole text at least.
@@ -175,10 +175,16 @@ def _portions(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.Reco
         start = end
 
 
-def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _decoded(library, ids: pa.Array) -> pa.Array:
+    return pa.array([library.decode(own.values.to_pylist()) if own.is_valid else "" for own in ids], pa.string())
+
+
+def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
+                  decode: bool = False) -> DataFrame:
     """Columns doc_id and ids (array of int), one row for each row of ``docs``.
 
-    No ids for begin or end are added. A NULL text has no ids, like an empty one.
+    No ids for begin or end are added. A NULL text has no ids, like an empty one. With ``decode``, the
+    column ``text`` follows, decoded from the ids as ``decode_pieces`` does, but by the same worker.
     """
     model = _read_model(model_path)
 
@@ -189,12 +195,14 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                 encoded = tokenizer.encode(part.column("text").to_pylist())
                 ends = np.cumsum([0, *map(len, encoded)]) // 4
                 ids = np.frombuffer(b"".join(encoded), np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))],
-                    ["doc_id", "ids"])
+                columns = {"doc_id": part.column("doc_id"),
+                           "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))}
+                if decode:
+                    columns["text"] = _decoded(tokenizer.library, columns["ids"])
+                yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        encode, "doc_id long, ids array<int>")
+        encode, "doc_id long, ids array<int>" + ", text string" * decode)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -208,9 +216,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         library = _tokenizer(model).library
         for batch in batches:
             for part in _portions(batch, "ids", _AT_ONCE):
-                texts = [library.decode(ids.values.to_pylist()) if ids.is_valid else "" for ids in part.column("ids")]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.select(["doc_id", "ids"]).columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _decoded(library, part.column("ids"))],
+                                                 ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
@@ -220,9 +227,8 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: doc_id; n_tokens; ids_sha256, of the decimal ids joined by commas; decoded_sha256.
     """
-    path = default_model_path()
-    encoded = encode_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"), path)
-    return decode_pieces(encoded, path).select(
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return encode_pieces(docs, default_model_path(), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
