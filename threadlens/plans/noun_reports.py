@@ -12,7 +12,8 @@ from threadlens.operators.ranking import top_k, top_k_global
 from threadlens.operators.words import count_words, tag_words
 from threadlens.plans.common import HOT_COMMUNITY, STOP_LIST, comment_nouns, current_comments
 from threadlens.plans.corpus import lexicon_from_tagged_corpus
-from threadlens.sources.tables import bounded_broadcast, read_lexicon, stop_word_list
+from threadlens.plans.feed_reports import community_top_nouns
+from threadlens.sources.tables import bounded_broadcast, read_feed, read_lexicon, stop_word_list
 
 BREAKS = "[\\n.,;:!?]"
 
@@ -124,3 +125,22 @@ def lexicon_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = tag_words(missing, lexicon, tag="rule_tag").join(learned, "word", "left")
     return tagged.select("word", "count", "rule_tag", "corpus_tag", F.coalesce(
         is_noun("rule_tag") != is_noun("corpus_tag"), F.lit(False)).alias("noun_error"))
+
+
+def noun_example_comments(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` best-rated comments that hold each of the top nouns of a community.
+
+    Ties go to the later comment, then to the larger id. Texts are fetched for the chosen comments
+    only. A token that is a top noun is a noun wherever it stands, since tags depend on the word alone.
+    """
+    comments = current_comments(spark, tables_dir, ["id", "received_at", "community", "created_utc", "score", "body"])
+    tokens = comments.select("id", "received_at", "community", "created_utc", "score",
+                             F.explode(F.array_distinct(noun_job_tokens("body"))).alias("word"))
+    tops = bounded_broadcast(community_top_nouns(spark, tables_dir).select("community", "word"))
+    best = top_k(tokens.join(tops, ["community", "word"], "left_semi"), k, ["community", "word"],
+                 [F.col("score").desc(), F.col("created_utc").desc(), F.col("id").desc()])
+    chosen = best.select("community", "word", "rank", "id", "received_at")
+    texts = read_feed(spark, tables_dir).select("id", "received_at", "link_id", "score", F.col("body").alias("comment"))
+    # A comment may have been delivered several times.
+    return chosen.join(texts, ["id", "received_at"]).dropDuplicates(["community", "word", "rank"]).select(
+        "community", "word", "rank", "id", "link_id", "score", "comment")
