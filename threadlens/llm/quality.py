@@ -48,6 +48,13 @@ def document_statistics(texts: list[bytes]) -> np.ndarray:
     return rows
 
 
+class Undecided:
+    """Stands in where there are too few labels to learn from: every document scores one half."""
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        return np.full(len(rows), 0.5)
+
+
 class QuadraticDiscriminant:
     """Two normal distributions with shrunk covariances."""
 
@@ -72,10 +79,10 @@ class QuadraticDiscriminant:
         return 1 / (1 + np.exp(np.clip(bad - good, -500, 500)))
 
 
-def fit_quality_model(sample: DataFrame) -> QuadraticDiscriminant:
+def fit_quality_model(sample: DataFrame) -> QuadraticDiscriminant | Undecided:
     """Fit on a bounded sample with the columns ``text`` and ``label`` (1: good).
 
-    Raises ValueError if either class has fewer than two documents.
+    If either class has fewer than two documents, nothing can be told: all score 0.5 and so pass.
     """
     def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,11 +94,11 @@ def fit_quality_model(sample: DataFrame) -> QuadraticDiscriminant:
         statistics, "values array<double>, label int").toPandas()
     labels = found["label"].to_numpy()
     if min((labels == 0).sum(), (labels == 1).sum()) < 2:
-        raise ValueError("a quality model needs at least two documents of each label")
+        return Undecided()
     return QuadraticDiscriminant(np.stack(found["values"].to_list()), labels)
 
 
-def score_quality(docs: DataFrame, model: QuadraticDiscriminant, text_col: str = "text",
+def score_quality(docs: DataFrame, model: QuadraticDiscriminant | Undecided, text_col: str = "text",
                   score_col: str = "score") -> DataFrame:
     """``docs`` with ``score_col``, the probability (0 to 1) that a document is good.
 
@@ -105,7 +112,7 @@ def score_quality(docs: DataFrame, model: QuadraticDiscriminant, text_col: str =
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE
-                  ) -> QuadraticDiscriminant:
+                  ) -> QuadraticDiscriminant | Undecided:
     """Fit on labelled documents outside the held-out third (fold 1 of 3)."""
     return fit_quality_model(labelled_sample(
         docs, labels, "quality", fold(F.col("doc_id"), 3) != 1, sample_size))

@@ -118,6 +118,13 @@ class ToxicityModel:
         return _calibrated(self.calibration, _margins(self.trees, with_features(docs, self.lexicon)))
 
 
+class NothingKnown:
+    """Stands in where there are too few labels to learn from: no document is called toxic."""
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        return docs.withColumn("score", F.lit(0.0)).drop("text")
+
+
 def _margins(trees: Model, rows: DataFrame) -> DataFrame:
     return trees.transform(rows).withColumn("margin", vector_to_array("probability")[1]).drop(
         "features", "rawPrediction", "probability", "prediction")
@@ -129,10 +136,11 @@ def _calibrated(calibration: Model, rows: DataFrame) -> DataFrame:
         "score", 0.99 * F.col("calibrated") + 0.01 * F.col("margin")).drop("calibrated", "margin")
 
 
-def fit_toxicity_model(sample: DataFrame) -> ToxicityModel:
+def fit_toxicity_model(sample: DataFrame) -> ToxicityModel | NothingKnown:
     """Fit on a bounded sample with the columns ``text`` and ``label`` (1: toxic).
 
-    Four fifths of the sample grow the trees, the last fifth calibrates them.
+    Four fifths of the sample grow the trees, the last fifth calibrates them. Unless both parts hold
+    documents of both labels, nothing can be told and all documents score 0.
     """
     spark = sample.sparkSession
     lexicon = learn_lexicon(sample)
@@ -140,6 +148,8 @@ def fit_toxicity_model(sample: DataFrame) -> ToxicityModel:
     part = F.pmod(F.xxhash64("text"), F.lit(5))
     with_features(sample.withColumn("part", part), lexicon).write.parquet(path)
     rows = spark.read.parquet(path)
+    if rows.select("label", F.col("part") > 0).distinct().count() < 4:
+        return NothingKnown()
     trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=1, minInstancesPerNode=5).fit(
         rows.where("part > 0"))
     calibration = IsotonicRegression(featuresCol="margin", predictionCol="calibrated").fit(
