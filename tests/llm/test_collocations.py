@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from threadlens.llm import collocations
@@ -62,6 +63,15 @@ def test_phrases_are_counted_alike_with_shared_places_and_short_pages(spark, mon
     assert sorted(map(tuple, found.collect())) == _expected(rows, 10, 200)
 
 
+def test_a_phrase_enters_no_earlier_than_its_parts():
+    hashes, codes = np.array([7, 1 << 60], np.uint64), np.array([0, 1, 1, 1, 1, 1, 0], np.int32)
+    since = np.ones(1 << 24, np.uint8)
+    places = {length: own[0] for length, _, own, _ in collocations._known_phrases(hashes, codes, since, 3)}
+    since[places[2]] = 3  # three words have been at a frequent place from the first step on
+    entered = {length: own.tolist() for length, _, _, own in collocations._known_phrases(hashes, codes, since, 4)}
+    assert entered == {1: [0] * 5, 2: [1] * 4, 3: [3] * 3, 4: [3] * 2}
+
+
 def test_pages_end_between_phrases(monkeypatch):
     monkeypatch.setattr(collocations, "_PAGE_BYTES", 10)
     assert list(collocations._pages(b"ab cd.ef gh.a very long phrase.x")) == [

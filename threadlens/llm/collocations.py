@@ -103,7 +103,8 @@ def _known_phrases(hashes: np.ndarray, codes: np.ndarray, since: np.ndarray, lon
         places = _place(hashed[at])
         yield length, at, places, entered
         known = np.zeros(len(codes), np.uint8)
-        known[at] = since[places]
+        # A place may be frequent for another phrase's sake before this one is counted at all.
+        known[at] = np.where(since[places] > 0, np.maximum(since[places], entered), 0)
         at = np.flatnonzero((known[:-1] > 0) & (known[1:] > 0))
         entered = np.maximum(known[at], known[at + 1])
         hashed[at] = mix(hashed[at] + hashes[codes[at + length]])
