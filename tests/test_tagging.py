@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadlens.functions.tagging import suffix_tag
-from threadlens.operators import brill
+from threadlens.operators import brill, tagger
 from threadlens.plans import tagging_models
 from threadlens.plans.corpus import aligned
 from threadlens.sources.tables import read_table
@@ -23,6 +23,14 @@ def test_suffix_rules(spark, word, tag):
     assert df.select(suffix_tag("w").alias("t")).first().t == tag
 
 
+@pytest.fixture
+def tables_dir_of_sentences(spark, tmp_path):
+    spark.createDataFrame([("s1", "train", ["a", "dog"], ["DT", "NN"])],
+                          "sentence_id string, split string, tokens array<string>, tags array<string>"
+                          ).write.parquet(f"{tmp_path}/tagged_sentences.parquet")
+    return str(tmp_path)
+
+
 def test_trained_tagger_is_accurate_on_held_out_sentences(spark, data_root):
     folder = f"{data_root}/sf0.01"
     predicted = tagging_models.train_pos_tagger(spark, folder)
@@ -39,6 +47,23 @@ def test_trained_tagger_is_accurate_on_held_out_sentences(spark, data_root):
     assert row.acc >= 0.95 and row.noun_acc >= 0.95
 
 
+def test_training_spreads_sentences_not_features(spark, tables_dir_of_sentences, monkeypatch):
+    seen = []
+
+    class Indexer:
+        def __init__(self, **_):
+            pass
+
+        def fit(self, rows):
+            seen.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            raise InterruptedError
+
+    monkeypatch.setattr(tagger, "StringIndexer", Indexer)
+    with pytest.raises(InterruptedError):
+        tagging_models.train_tagger(spark, tables_dir_of_sentences, "unused")
+    assert 0 <= seen[0].index("Generate") < seen[0].index("Repartition")  # the last step comes first
+
+
 def test_rule_learning_fixes_context_errors(spark):
     # A made-up corpus where "run" after "to" is a verb but the initial tagger says NN.
     rows = [(["to", "run", "fast"], ["TO", "VB", "RB"], ["TO", "NN", "RB"])] * 3 + \
