@@ -5,13 +5,11 @@ resumes where the last run stopped and processes only new files.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from threadlens.functions.text import TOMBSTONES, is_blank, lower_ascii
 from threadlens.functions.time import epoch_seconds, hour_label, hour_start, utc_day
@@ -208,25 +206,20 @@ def arrival_lag(spark: SparkSession, source_path: str, sink_path: str, checkpoin
         F.max("max_lag_seconds").alias("max_lag_seconds"))
 
 
-VERSION_DDL = "community string, created_utc double, body string, received_at timestamp"
+def _version_changes(comments: DataFrame) -> DataFrame:
+    """What a batch changes: each comment's earlier version with sign -1, its latest with 1.
 
-
-def _version_changes(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a comment's new deliveries change: its earlier version with sign -1, the latest with 1.
-
-    The state holds the latest version so far. Deliveries that are not later change nothing.
+    ``deliveries`` holds all versions of a comment that has any in this batch, with ``order`` falling
+    from batch to batch. Of versions received at the same time, the first to arrive counts.
     """
-    before = state.get if state.exists else None
-    latest = before
-    for rows in deliveries:
-        row = rows.loc[rows["received_at"].idxmax(), ["community", "created_utc", "body", "received_at"]]
-        if latest is None or row["received_at"] > pd.Timestamp(latest[3], tz=row["received_at"].tz):
-            body = "" if pd.isna(row["body"]) else row["body"]  # neither has nouns
-            latest = (row["community"], float(row["created_utc"]), body, row["received_at"])
-    if latest is not before:
-        state.update(latest)
-        signed = [(*version[:3], sign) for version, sign in ((before, -1), (latest, 1)) if version is not None]
-        yield pd.DataFrame(signed, columns=["community", "created_utc", "body", "sign"])
+    this_batch = F.array_min(F.transform("deliveries", lambda d: d["order"]))
+    both = comments.select(
+        F.array_max("deliveries").alias("latest"),
+        F.array_max(F.filter("deliveries", lambda d: d["order"] > this_batch)).alias("before"))
+    changed = both.where(~F.col("latest").eqNullSafe(F.col("before")))
+    signed = [F.struct(*[F.col(version)[name].alias(name) for name in ("community", "created_utc", "body")],
+                       F.lit(sign).cast("long").alias("sign")) for version, sign in (("before", -1), ("latest", 1))]
+    return changed.select(F.inline(F.array(*signed)))
 
 
 def _net_counts(counts: DataFrame) -> DataFrame:
@@ -239,23 +232,24 @@ def live_noun_counts(spark: SparkSession, source_path: str, stop_words: StopList
     """Nouns per community and hour of the latest version of each comment, as versions stream in.
 
     A later version takes back the nouns of the one before it, also from another hour or community.
-    The stream's state remembers the latest version of each comment, so a batch costs what it holds
+    The stream's state remembers the versions of each comment, so a batch costs what it holds
     and no delivery is too late. Each batch writes the changes that it makes as a partition of its
     own; a replayed batch rewrites the same changes. ``current_noun_counts`` adds them up at any time.
     """
-    stream = read_feed_stream(spark, source_path, files_per_trigger).where("id is not null").select(
-        "id", lower_ascii("community").alias("community"), "created_utc", "body", "received_at")
-    changes = stream.groupBy("id").applyInPandasWithState(
-        _version_changes, "community string, created_utc double, body string, sign bigint", VERSION_DDL,
-        "append", "NoTimeout")
+    # In a stream the current time is that of the batch, also when the batch is replayed.
+    delivery = F.struct("received_at", (-F.unix_micros(F.current_timestamp())).alias("order"),
+                        lower_ascii("community").alias("community"), "created_utc", "body")
+    comments = (read_feed_stream(spark, source_path, files_per_trigger).where("id is not null")
+                .select("id", delivery.alias("delivery"))
+                .groupBy("id").agg(F.collect_set("delivery").alias("deliveries")))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        alive = drop_tombstones(batch).withColumn("hour_start", hour_start("created_utc"))
+        alive = drop_tombstones(_version_changes(batch)).withColumn("hour_start", hour_start("created_utc"))
         nouns = noun_occurrences(alive, stop_words, lexicon, "body", ["community", "hour_start", "sign"])
         _store(_net_counts(nouns.withColumnRenamed("sign", "count")), batch_id, table_path, HOURLY_COUNTS_DDL,
                _net_counts, fold_every)
 
-    run_available(changes.writeStream.outputMode("append").foreachBatch(count), checkpoint_path)
+    run_available(comments.writeStream.outputMode("update").foreachBatch(count), checkpoint_path)
     return current_noun_counts(spark, table_path)
 
 
