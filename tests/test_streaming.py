@@ -126,6 +126,17 @@ def test_arrival_lag_counts_comments_however_late(spark, tmp_path):
     assert (first["rows"], first["late_rows"], first["max_lag_seconds"]) == (2, 1, 30 * 86400.0)
 
 
+def test_many_small_landing_files_are_counted_in_one_batch(spark, tmp_path):
+    for i in range(25):
+        folder = tmp_path / "landing" / "community=news" / f"file={i}"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text("time,comment_id,link_id,comment,score\r\n1,c,l,owl,1\r\n")
+    out = jobs.incremental_landing_counts(spark, str(tmp_path / "landing"), [], str(tmp_path / "totals"),
+                                          str(tmp_path / "state"))
+    assert [tuple(row) for row in out.collect()] == [("news", "owl", 25)]
+    assert len(list((tmp_path / "state" / "commits").glob("[0-9]*"))) == 1
+
+
 def test_live_noun_counts_take_back_earlier_versions(spark, tmp_path):
     """Comments made up for the test: (arrival minute, id, community, creation minute, body)."""
     deliveries = [

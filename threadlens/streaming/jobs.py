@@ -265,8 +265,8 @@ def _total(counts: DataFrame) -> DataFrame:
 
 def incremental_landing_counts(spark: SparkSession, landing_path: str,
                                stop_words: StopList | Sequence[str], totals_path: str,
-                               checkpoint_path: str, files_per_trigger: int = 10,
-                               compact_every: int = 16) -> DataFrame:
+                               checkpoint_path: str, files_per_trigger: int | None = None,
+                               compact_every: int = 16, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Count words of newly landed files only, merging them into stored totals.
 
     The file source records every processed file in the checkpoint, so a
@@ -277,11 +277,16 @@ def incremental_landing_counts(spark: SparkSession, landing_path: str,
     ``compact_every`` batches the deltas are folded into a new base version
     ``v=<id>``. The totals are the latest base plus the deltas after it, so a
     batch costs what it reads, not the size of the totals.
+
+    Landing files are small and many, so a micro-batch takes files of
+    ``bytes_per_trigger`` in all, unless ``files_per_trigger`` gives a number.
     """
+    limit = (("maxBytesPerTrigger", bytes_per_trigger) if files_per_trigger is None
+             else ("maxFilesPerTrigger", files_per_trigger))
     schema = ("time string, comment_id string, link_id string, comment string, score string, "
               "community string")
     files = (spark.readStream.options(**landing.CSV_READ_OPTIONS).schema(schema)
-             .option("maxFilesPerTrigger", files_per_trigger).csv(landing_path))
+             .option(*limit).csv(landing_path))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         comments = batch.where(F.col("comment").isNotNull()
