@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +77,47 @@ def test_rule_learning_fixes_context_errors(spark):
     assert rules[0].errors_after == 0 and len(rules) == 1
 
 
+def _greedy_rules(sentences, min_score=2):
+    """The same rules in plain Python: each time the best of all, on the tags as changed so far."""
+    looks = {"prev_tag": (-1, 2), "next_tag": (1, 2), "prev2_tag": (-2, 2), "prev_word": (-1, 0), "next_word": (1, 0)}
+    sentences, rules = [[list(part) for part in s] for s in sentences], []
+
+    def context(s, i, template):
+        offset, part = looks[template]
+        return s[part][i + offset] if 0 <= i + offset < len(s[part]) else "<s>" if offset < 0 else "</s>"
+
+    while True:
+        at = [(s, i, t, context(s, i, t)) for s in sentences for i in range(len(s[0])) for t in looks]
+        good = Counter((t, c, s[2][i], s[1][i]) for s, i, t, c in at if s[2][i] != s[1][i])
+        bad = Counter((t, c, s[2][i]) for s, i, t, c in at if s[2][i] == s[1][i])
+        score, rule = min(((bad[r[:3]] - n, r) for r, n in good.items()), default=(0, None))
+        if -score < min_score:
+            return rules
+        for s, i, t, c in at:
+            if (t, c, s[2][i]) == rule[:3]:
+                s[2][i] = (rule[3],)  # marked until all contexts are judged
+        for s in sentences:
+            s[2] = [tag[0] if isinstance(tag, tuple) else tag for tag in s[2]]
+        rules.append((*rule, good[rule], bad[rule[:3]], sum(g != t for s in sentences for g, t in zip(s[1], s[2]))))
+
+
+def test_rule_learning_finds_the_best_rule_each_time_in_few_jobs(spark):
+    # A made-up corpus: tags follow from the word and the tag before, the initial tagger knows only the word.
+    rng, rows = random.Random(5), []
+    for _ in range(150):
+        words = [rng.choice("abcdefgh") for _ in range(rng.randint(1, 9))]
+        gold = [("N", "V", "J", "D")[(ord(w) + ord(before) * (rng.random() < 0.9)) % 4]
+                for before, w in zip(["a", *words], words)]
+        rows.append((words, gold, [("N", "V", "J", "D")[ord(w) % 4] for w in words]))
+    sentences = spark.createDataFrame(rows, "words array<string>, gold array<string>, tags array<string>").repartition(3)
+    spark.sparkContext.setJobGroup("rules", "rule learning")
+    learned = brill.learn(sentences).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("rules"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [(*r[1:7], r.errors_after) for r in learned] == _greedy_rules(rows)
+    assert len(learned) > 10 and jobs <= 6 * len(learned)
+
+
 def test_tagger_agreement_counts_are_consistent(spark, data_root):
     from threadlens.plans import feed_reports
     folder = f"{data_root}/sf0.01"
