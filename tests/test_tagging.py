@@ -67,6 +67,24 @@ def test_training_spreads_sentences_not_features(spark, tables_dir_of_sentences,
     assert 0 <= seen[0].index("Generate") < seen[0].index("Repartition")  # the last step comes first
 
 
+def test_features_are_left_out_where_only_words_are_needed(spark):
+    df = spark.createDataFrame([(1, ["a"])], "id int, tokens array<string>")
+    words = tagger.token_rows(df, ["id"]).select("word")
+    assert "shape=" not in words._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_token_features(spark):
+    df = spark.createDataFrame([(1, ["Ab12", "ÉCole", "don't"]), (2, []), (3, None)], "id int, tokens array<string>")
+    rows = tagger.token_rows(df, ["id"]).orderBy("pos").collect()
+    assert [(row.id, row.pos, row.word) for row in rows] == [(1, 0, "Ab12"), (1, 1, "ÉCole"), (1, 2, "don't")]
+    assert [next(f for f in row.features if f.startswith("shape=")) for row in rows] == [
+        "shape=Aa9", "shape=Aa", "shape=a'a"]
+    assert rows[1].features == [
+        "bias", "w=école", "s1=e", "s2=le", "s3=ole", "s4=cole", "p1=é", "p2=éc", "shape=Aa", "len=5", "w-1=ab12",
+        "w+1=don't", "w-2=<s>", "w+2=</s>", "s3-1=b12", "s3+1=n't", "s2-1=12", "s2+1='t", "w-1|w=ab12|école",
+        "w|w+1=école|don't", "s3-1|s3=b12|ole"]
+
+
 def test_rule_learning_fixes_context_errors(spark):
     # A made-up corpus where "run" after "to" is a verb but the initial tagger says NN.
     rows = [(["to", "run", "fast"], ["TO", "VB", "RB"], ["TO", "NN", "RB"])] * 3 + \
