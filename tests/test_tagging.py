@@ -67,6 +67,24 @@ def test_training_spreads_sentences_not_features(spark, tables_dir_of_sentences,
     assert 0 <= seen[0].index("Generate") < seen[0].index("Repartition")  # the last step comes first
 
 
+def test_training_uses_no_more_parts_than_run_at_once(spark, tables_dir_of_sentences, monkeypatch):
+    parts = []
+
+    def train(rows, max_iter):
+        parts.append(rows.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(tagger, "train", train)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        with pytest.raises(InterruptedError):
+            tagging_models.train_tagger(spark, tables_dir_of_sentences, "unused")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts == [spark.sparkContext.defaultParallelism]
+
+
 def test_features_are_left_out_where_only_words_are_needed(spark):
     df = spark.createDataFrame([(1, ["a"])], "id int, tokens array<string>")
     words = tagger.token_rows(df, ["id"]).select("word")
